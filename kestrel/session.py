@@ -34,6 +34,47 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def local_path(uri: str) -> str | None:
+    """The local file-system path of ``uri``, or None when it names another file system."""
+    if uri.startswith("file://"):
+        return uri[len("file://"):]
+    if uri.startswith("file:"):
+        return uri[len("file:"):]
+    if "://" in uri or uri.split("/", 1)[0].endswith(":"):
+        return None
+    return uri
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable in this session."""
     work_root(spark)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Python UDFs of the package are pickled by reference, so workers import it; on a cluster
+    they may not have it installed.  The package is zipped under the work root and added
+    with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_kestrel_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = local_path(fresh_dir(spark, "pyfiles"))
+    if target is None:
+        # The archive only has to exist on the driver; addPyFile serves it to executors.
+        target = tempfile.mkdtemp(prefix="kestrel-pyfiles-")
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "kestrel.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    sc._kestrel_shipped = True
