@@ -31,8 +31,8 @@ def _replicate(c: str = "kind"):
     return F.col(c) == "replicate"
 
 
-def backup_state(updates: DataFrame) -> DataFrame:
-    """The backup replica's table after applying ``updates`` in ``arrival`` order.
+def backup_partials(updates: DataFrame) -> DataFrame:
+    """Per key, the mergeable summary from which the backup's final row follows.
 
     Rules: a ``replicate`` row applies unless the key's recorded version is greater (a NULL
     version applies only while none is recorded); a ``transfer`` row fills a key that has no
@@ -42,19 +42,38 @@ def backup_state(updates: DataFrame) -> DataFrame:
     * with any versioned replicate row: the last arrival among rows at the maximum version;
     * else the last unversioned replicate row, or else the key's first row (a transfer).
 
-    One aggregation per key, no ordering of a key's rows in one task.
+    The summary holds those candidates with their arrivals; summaries of disjoint row sets
+    merge with ``merge_backup_partials``, so a stream can fold micro-batches into it.
     """
     rep = _replicate()
     known = updates.where(F.col("kind").isin("replicate", "transfer"))
     versioned = rep & F.col("version").isNotNull()
-    agg = known.groupBy("key").agg(
-        F.max(F.when(versioned, F.col("version"))).alias("version"),
-        F.max_by("value", F.when(versioned, F.struct("version", "arrival"))).alias("_v_value"),
-        F.max_by("value", F.when(rep & F.col("version").isNull(), F.col("arrival"))).alias("_n_value"),
-        F.min_by("value", "arrival").alias("_first"),
+    return known.groupBy("key").agg(
+        F.max(F.when(versioned, F.struct("version", "arrival", "value"))).alias("v_best"),
+        F.max(F.when(rep & F.col("version").isNull(), F.struct("arrival", "value"))).alias("n_last"),
+        F.min(F.struct("arrival", "value")).alias("first"),
+    )
+
+
+def merge_backup_partials(partials: DataFrame) -> DataFrame:
+    """Fold several summaries of the same key into one."""
+    return partials.groupBy("key").agg(
+        F.max("v_best").alias("v_best"), F.max("n_last").alias("n_last"), F.min("first").alias("first")
+    )
+
+
+def backup_from_partials(partials: DataFrame) -> DataFrame:
+    """``(key, value, version)`` from per-key summaries."""
+    value = F.when(F.col("v_best").isNotNull(), F.col("v_best.value")).otherwise(
+        F.when(F.col("n_last").isNotNull(), F.col("n_last.value")).otherwise(F.col("first.value"))
     )
-    value = F.when(F.col("version").isNotNull(), F.col("_v_value")).otherwise(F.coalesce("_n_value", "_first"))
-    return agg.select("key", value.alias("value"), "version")
+    return partials.select("key", value.alias("value"), F.col("v_best.version").alias("version"))
+
+
+def backup_state(updates: DataFrame) -> DataFrame:
+    """The backup replica's table after applying ``updates`` in ``arrival`` order: one
+    aggregation per key (see ``backup_partials``), never ordering a key's rows in one task."""
+    return backup_from_partials(backup_partials(updates))
 
 
 def ignored_replications(updates: DataFrame, chunk_span: int) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from kestrel.operators.prefix import Running, keyed_prefix
 
 _DECIMAL = r"^[0-9]+$"
+# Seq given to carried-over state rows: before every real change.
+SEED_SEQ = -(1 << 62)
 
 
 def parse_capacities(capacities: DataFrame) -> DataFrame:
@@ -33,17 +35,24 @@ def parse_capacities(capacities: DataFrame) -> DataFrame:
     return checked.select("room", "seq", text.cast("int").alias("capacity"))
 
 
-def current_room(moves: DataFrame, chunk_span: int) -> DataFrame:
-    """``(seq, student, old_room, room)``: the room of the student's previous move."""
+def current_room(moves: DataFrame, chunk_span: int, seed: DataFrame | None = None) -> DataFrame:
+    """``(seq, student, old_room, room)``: the room of the student's previous move.
+
+    ``seed`` (``student, room``) carries each student's room from earlier input, as a stream
+    does between micro-batches.
+    """
+    rows = moves.select("seq", "student", "room")
+    if seed is not None:
+        rows = rows.unionByName(seed.select(F.lit(SEED_SEQ).cast("bigint").alias("seq"), "student", "room"))
     prior = keyed_prefix(
-        moves.select("seq", "student", "room"),
+        rows,
         keys=["student"],
         order=[F.col("seq")],
         span=F.col("seq"),
         aggs=[Running("_prev", "max", F.struct("seq", "room"))],
         chunk_span=chunk_span,
     )
-    return prior.select("seq", "student", F.col("_prev.room").alias("old_room"), "room")
+    return prior.where(F.col("seq") != SEED_SEQ).select("seq", "student", F.col("_prev.room").alias("old_room"), "room")
 
 
 def occupancy_deltas(changes: DataFrame) -> DataFrame:
@@ -70,22 +79,31 @@ def occupancy_changes(changes: DataFrame, chunk_span: int) -> DataFrame:
                           F.col("occupancy").cast("bigint").alias("occupancy"))
 
 
-def room_timeline(changes: DataFrame, capacities: DataFrame, chunk_span: int) -> DataFrame:
+def room_timeline(
+    changes: DataFrame, capacities: DataFrame, chunk_span: int, seed: DataFrame | None = None
+) -> DataFrame:
     """Every status change of every room with the state before and after it.
 
     ``(room, seq, step, occupancy, capacity, prev_excess, excess)``: occupancy and capacity
     right after the change (capacity NULL while unknown), ``excess = occupancy - capacity``
     and ``prev_excess`` the excess after the room's previous change.  One prefix scan gives
     everything: the sum of earlier deltas is the previous occupancy, and the latest earlier
-    capacity row is the previous capacity.
+    capacity row is the previous capacity.  ``seed`` (``room, occupancy, capacity``) is
+    each room's state after earlier input, as a stream carries it between micro-batches.
     """
     deltas = occupancy_deltas(changes).select(
         "room", "seq", "step", "delta", F.lit(None).cast("int").alias("cap")
     )
     caps = capacities.select("room", "seq", F.lit(1).alias("step"), F.lit(0).alias("delta"),
                              F.col("capacity").alias("cap"))
+    rows = deltas.unionByName(caps)
+    if seed is not None:
+        rows = rows.unionByName(seed.select(
+            "room", F.lit(SEED_SEQ).cast("bigint").alias("seq"), F.lit(0).alias("step"),
+            F.col("occupancy").cast("int").alias("delta"), F.col("capacity").cast("int").alias("cap"),
+        ))
     before = keyed_prefix(
-        deltas.unionByName(caps),
+        rows,
         keys=["room"],
         order=[F.col("seq"), F.col("step")],
         span=F.col("seq"),
@@ -100,7 +118,7 @@ def room_timeline(changes: DataFrame, capacities: DataFrame, chunk_span: int) ->
     occupancy = (F.col("_occ") + F.col("delta")).cast("bigint")
     capacity = F.coalesce(F.col("cap"), prev_cap)
     prev_excess = F.when(F.col("_n") > 0, (F.col("_occ") - prev_cap).cast("bigint"))
-    return before.select(
+    return before.where(F.col("seq") != SEED_SEQ).select(
         "room", "seq", F.col("step").cast("int").alias("step"),
         occupancy.alias("occupancy"), capacity.alias("capacity"),
         prev_excess.alias("prev_excess"), (occupancy - capacity).cast("bigint").alias("excess"),

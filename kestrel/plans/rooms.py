@@ -175,3 +175,15 @@ WITH o AS ({ROOM_OCCUPANCY_CHANGES_SQL}), p AS (SELECT room, max(occupancy) AS p
 SELECT p.room, p.peak, min(o.seq) AS first_seq FROM p JOIN o ON o.room = p.room AND o.occupancy = p.peak
 GROUP BY p.room, p.peak
 """
+
+STUDENT_LATEST_ROOM_SQL = """
+SELECT student, arg_max(room, seq) AS room, max(seq) AS seq FROM student_moves GROUP BY student
+"""
+
+ROOM_LATEST_CAPACITY_SQL = """
+SELECT room, CAST(arg_max(capacity, seq) AS INTEGER) AS capacity, max(seq) AS seq FROM room_capacities GROUP BY room
+"""
+
+ROOM_OCCUPANCY_NOW_SQL = f"""
+SELECT room, occupancy FROM ({ROOM_FINAL_STATUS_SQL}) WHERE room IN (SELECT room FROM student_moves)
+"""
