@@ -4,7 +4,8 @@ Components use the alternating large-star / small-star rounds of Kiveris et al.
 each round is one aggregation and one join over the edge set, oriented from the larger to the
 smaller endpoint, and the edge set shrinks to one star per component.  Labels are the smallest
 vertex of each component, in signed order.  The lineage is cut every round with a reliable
-checkpoint, and the loop stops exactly at the fixed point; reaching the round limit raises.
+table written to the session's shared work folder (the previous round's table is removed),
+and the loop stops exactly at the fixed point; reaching the round limit raises.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.session import ensure_checkpoint_dir
+from kestrel.session import fresh_dir, remove_path
 
 
 def distinct_edges(edges: DataFrame) -> DataFrame:
@@ -37,12 +38,17 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    """True when every edge points at a root and every non-root has a single edge."""
-    multi = e.groupBy("a").agg(F.count("*").alias("n")).where(F.col("n") > 1).limit(1).count()
-    if multi:
-        return False
-    chained = e.join(e.select(F.col("a").alias("b")).distinct(), "b", "left_semi").limit(1).count()
-    return chained == 0
+    """True when every edge points at a root and every non-root has a single edge: one
+    aggregation of out- and in-degrees per vertex."""
+    degrees = e.select(F.col("a").alias("v"), F.lit(1).alias("o"), F.lit(0).alias("i")).unionByName(
+        e.select(F.col("b").alias("v"), F.lit(0).alias("o"), F.lit(1).alias("i"))
+    )
+    bad = (
+        degrees.groupBy("v")
+        .agg(F.sum("o").alias("o"), F.sum("i").alias("i"))
+        .where((F.col("o") > 1) | ((F.col("o") >= 1) & (F.col("i") >= 1)))
+    )
+    return bad.limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -52,18 +58,29 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     and repeated or reversed edges change nothing; a vertex seen only in a self-loop is its
     own component.  Raises ``RuntimeError`` if ``max_rounds`` rounds do not converge.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
     vertices = (
         edges.select(F.col("src").alias("vertex")).unionByName(edges.select(F.col("dst").alias("vertex"))).distinct()
     )
-    e = (
+    spark = edges.sparkSession
+    scratch = fresh_dir(spark, "connected_components")
+
+    def cut(df: DataFrame, i: int) -> DataFrame:
+        """Write the round's edges as a table and read them back: a reliable lineage cut
+        computed once (a checkpoint would evaluate the round twice)."""
+        path = f"{scratch}/round={i}"
+        df.write.mode("overwrite").parquet(path)
+        if i > 0:
+            remove_path(spark, f"{scratch}/round={i - 1}")
+        return spark.read.parquet(path)
+
+    e = cut(
         edges.where(F.col("src") != F.col("dst"))
         .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
-        .distinct()
-        .checkpoint()
+        .distinct(),
+        0,
     )
-    for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
+    for i in range(1, max_rounds + 1):
+        e = cut(_small_star(_large_star(e)), i)
         if _is_star_forest(e):
             break
     else:

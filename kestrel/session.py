@@ -45,6 +45,13 @@ def local_path(uri: str) -> str | None:
     return uri
 
 
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete ``path`` recursively; callers pass only folders they created in this run."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable in this session."""
     work_root(spark)
