@@ -56,12 +56,17 @@ def current_room(moves: DataFrame, chunk_span: int, seed: DataFrame | None = Non
 
 
 def occupancy_deltas(changes: DataFrame) -> DataFrame:
-    """``(room, seq, step, delta)``: -1 for the room left (step 0), +1 for the room entered."""
-    leave = changes.where(F.col("old_room").isNotNull()).select(
-        F.col("old_room").alias("room"), "seq", F.lit(0).alias("step"), F.lit(-1).alias("delta")
+    """``(room, seq, step, delta)``: -1 for the room left (step 0), +1 for the room entered.
+    Both rows come from one pass over ``changes``."""
+    pair = F.array(
+        F.struct(F.col("old_room").alias("room"), F.lit(0).alias("step"), F.lit(-1).alias("delta")),
+        F.struct(F.col("room").alias("room"), F.lit(1).alias("step"), F.lit(1).alias("delta")),
+    )
+    return (
+        changes.select("seq", F.inline(pair))
+        .where(F.col("room").isNotNull())
+        .select("room", "seq", "step", "delta")
     )
-    enter = changes.select("room", "seq", F.lit(1).alias("step"), F.lit(1).alias("delta"))
-    return leave.unionByName(enter)
 
 
 def occupancy_changes(changes: DataFrame, chunk_span: int) -> DataFrame:
