@@ -120,6 +120,11 @@ def approx_movie_similarity(spark: SparkSession, data_dir: str, fraction: float
     return R.sampled_similarity(_movies(spark, data_dir), fraction=fraction, seed=seed)
 
 
+def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every blank cell of the matrix with a rating predicted by matrix factorization."""
+    return R.rating_prediction(_parsed(spark, data_dir))
+
+
 def approx_distinct_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct comma tokens."""
     return TK.approx_distinct(TK.tokenize(_lines(spark, data_dir)))

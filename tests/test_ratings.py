@@ -157,3 +157,43 @@ def test_materialized_round_trip(spark, sf_small, tmp_dir):
     assert sorted(back.collect()) == sorted(again.collect()) == sorted(P.parse_rating_lines(spark, sf_small).collect())
     assert dict(again.dtypes)["ratings"] == "array<int>"
     assert F is not None
+
+
+def _held_out_rmse(spark, rated, rank=4, reg=0.05):
+    held = F.pmod(F.xxhash64("line_id", "user_id"), F.lit(10)) == 0
+    train, test = rated.where(~held), rated.where(held)
+    fitted = R.fit_ratings_model(train, rank=rank, iterations=15, reg=reg)
+    mean = fitted[1]
+    scored = R.predict_cells(fitted, test, 1.0, 5.0)
+    return scored.agg(
+        F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2)).alias("model"),
+        F.sqrt(F.avg((F.lit(mean) - F.col("rating")) ** 2)).alias("mean"),
+    ).first()
+
+
+def test_prediction_learns_low_rank_matrix(spark):
+    # A made-up rank-2 rating matrix: movie taste times user taste, rounded into 1..5.
+    import random
+
+    rng = random.Random(5)
+    movies = [(rng.uniform(-1, 1), rng.uniform(-1, 1)) for _ in range(120)]
+    users = [(rng.uniform(-1, 1), rng.uniform(-1, 1)) for _ in range(80)]
+    rows = [
+        (m, u + 1, max(1, min(5, round(3 + 2 * (a * c + b * d)))))
+        for m, (a, b) in enumerate(movies) for u, (c, d) in enumerate(users) if rng.random() < 0.5
+    ]
+    err = _held_out_rmse(spark, spark.createDataFrame(rows, "line_id long, user_id int, rating int"))
+    assert err.model < 0.7 * err.mean
+
+
+def test_prediction_no_worse_than_mean_on_table(spark, data_root):
+    rated = P.rated_cells(spark, f"{data_root}/sf0.01").select("line_id", "user_id", "rating")
+    err = _held_out_rmse(spark, rated, rank=4, reg=0.5)
+    assert err.model <= 1.05 * err.mean
+
+
+def test_prediction_covers_blank_cells(spark, sf_small):
+    out = P.rating_prediction(spark, sf_small)
+    blanks = P.unpivot_ratings(spark, sf_small).where("rating IS NULL").count()
+    assert out.count() == blanks
+    assert out.where("prediction IS NULL OR prediction < 1 OR prediction > 5").count() == 0
