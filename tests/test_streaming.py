@@ -101,3 +101,24 @@ def test_replayed_batch_is_idempotent(spark, data_root, tmp_dir):
     first = sorted(SR.capacity_alerts_stream(spark, d, work_dir=work).collect())
     second = sorted(SR.capacity_alerts_stream(spark, d, work_dir=work).collect())
     assert first == second
+
+
+def test_kafka_record_mapping(spark):
+    from kestrel.sources.keyed_stream import kafka_records
+
+    rows = [(b"s1", b"R1", 0, 0, "moves"), (b"s2", None, 1, 0, "moves")]
+    df = spark.createDataFrame(rows, "key binary, value binary, offset long, partition int, topic string")
+    assert [tuple(r) for r in kafka_records(df).collect()] == [("s1", "R1", 0), ("s2", None, 1)]
+
+
+def test_keyed_file_source_and_sink(spark, tmp_dir):
+    from kestrel.sources.keyed_stream import stream_sink_keyed, stream_source_keyed
+
+    src = f"{tmp_dir}/in"
+    spark.createDataFrame([("s1", "R1", 1), ("s2", "R2", 2)], "key string, value string, seq long").write.parquet(src)
+    stream = stream_source_keyed(spark, "parquet", {}, path=src)
+    query = stream_sink_keyed(stream, "parquet", {}, f"{tmp_dir}/ck", path=f"{tmp_dir}/out")
+    query.processAllAvailable()
+    query.stop()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{tmp_dir}/out").collect())
+    assert got == [("s1", "R1"), ("s2", "R2")]
