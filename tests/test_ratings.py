@@ -197,3 +197,13 @@ def test_prediction_covers_blank_cells(spark, sf_small):
     blanks = P.unpivot_ratings(spark, sf_small).where("rating IS NULL").count()
     assert out.count() == blanks
     assert out.where("prediction IS NULL OR prediction < 1 OR prediction > 5").count() == 0
+
+
+def test_top_tokens_meet_bounds_on_table(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    exact = {r.token: r.n for r in P.token_count_report(spark, d).collect()}
+    total = sum(exact.values())
+    got = {r.token: r.estimate for r in P.top_tokens_approx(spark, d).collect()}
+    assert len(got) <= 100
+    assert all(t in got for t, n in exact.items() if n > total / 100)
+    assert all(abs(est - exact[t]) <= 0.01 * exact[t] and exact[t] >= total / 1000 for t, est in got.items())

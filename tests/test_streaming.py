@@ -81,9 +81,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("case", CASES, ids=[c[0].__name__ for c in CASES])
-def test_stream_split_and_restart(spark, data_root, tmp_dir, case):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stream_split_and_restart(spark, data_root, tmp_dir, case, folder):
     job, tables, order, table, col, sql = case
-    d = f"{data_root}/sf0.001"
+    d = f"{data_root}/{folder}"
     bounds = seq_bounds(spark, d, table, col, 4)
     result = run_in_two_stages(spark, tmp_dir, d, job, tables, order, bounds, per_trigger=1)
     check_against_sql(result, d, sql)
