@@ -49,12 +49,14 @@ def _next_students(students: DataFrame, moves: DataFrame) -> DataFrame:
     return both.groupBy("student").agg(F.max_by("room", "seq").alias("room"), F.max("seq").alias("seq"))
 
 
-def capacity_alerts_stream(
+def capacity_alerts_replay_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Run the alert job over both streams to the end of the available input and return the
-    sink's records as ``(room, seq, step, message)``.  A later call with the same
-    ``work_dir`` resumes after the last committed micro-batch."""
+    """The alert job with each micro-batch replayed by the batch operators (hot rooms split
+    into chunks within the batch) and state carried in versioned tables.  Returns the sink's
+    records as ``(room, seq, step, message)``; a later call with the same ``work_dir``
+    resumes after the last committed micro-batch.  ``kestrel.streaming.stateful`` holds the
+    keyed-state variant, which touches only the keys of each batch."""
     work = work_dir or fresh_dir(spark, "capacity_alerts_stream")
     students = VersionedTable(spark, f"{work}/students", STUDENTS)
     rooms = VersionedTable(spark, f"{work}/rooms", ROOMS)

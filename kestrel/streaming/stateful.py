@@ -1,0 +1,163 @@
+"""The occupancy alert job as two keyed stateful operators (``transformWithStateInPandas``).
+
+1. Grouped by student, with the student's current room as durable state: each move becomes a
+   retraction from the old room (step 0) and an addition to the new one (step 1).
+2. The deltas, unioned with the parsed capacity records, grouped by room, with the room's
+   occupancy, capacity and previous excess as durable state: each change in ``(seq, step)``
+   order updates the room and emits ``OK`` or the occupancy when it alerts.
+
+State lives in the RocksDB state store behind the query's checkpoint, so each micro-batch
+touches only the keys it carries, and the file sink commits alerts exactly once per batch.
+Rows of one key within a micro-batch are sorted by ``(seq, step)`` before they are applied.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+from kestrel.operators.rooms import parse_capacities
+from kestrel.session import fresh_dir
+from kestrel.streaming.tables import table_stream
+
+DELTAS = T.StructType([
+    T.StructField("room", T.StringType()), T.StructField("seq", T.LongType()), T.StructField("step", T.IntegerType()),
+    T.StructField("delta", T.IntegerType()), T.StructField("cap", T.IntegerType()),
+])
+ALERTS = T.StructType([
+    T.StructField("room", T.StringType()), T.StructField("seq", T.LongType()), T.StructField("step", T.IntegerType()),
+    T.StructField("message", T.StringType()),
+])
+_ROOM_OF_STUDENT = T.StructType([T.StructField("room", T.StringType())])
+_ROOM_STATE = T.StructType([
+    T.StructField("occupancy", T.LongType()), T.StructField("capacity", T.IntegerType()),
+    T.StructField("changed", T.BooleanType()),
+])
+
+
+def _rows(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    frames = list(batches)
+    return pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+
+
+class StudentMoves(StatefulProcessor):
+    """Turns a student's moves into occupancy deltas, remembering the student's room."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.where = handle.getValueState("room", _ROOM_OF_STUDENT)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        moves = _rows(rows).sort_values("seq")
+        current = self.where.get()[0] if self.where.exists() else None
+        out_room, out_seq, out_step, out_delta = [], [], [], []
+        for seq, room in zip(moves["seq"].tolist(), moves["room"].tolist()):
+            if current is not None:
+                out_room.append(current), out_seq.append(seq), out_step.append(0), out_delta.append(-1)
+            out_room.append(room), out_seq.append(seq), out_step.append(1), out_delta.append(1)
+            current = room
+        self.where.update((current,))
+        yield pd.DataFrame({
+            "room": pd.Series(out_room, dtype=object), "seq": pd.Series(out_seq, dtype="int64"),
+            "step": pd.Series(out_step, dtype="int32"), "delta": pd.Series(out_delta, dtype="int32"),
+            "cap": pd.Series([None] * len(out_room), dtype=object),
+        })
+
+    def close(self) -> None:
+        pass
+
+
+class RoomAlerts(StatefulProcessor):
+    """Applies a room's changes in order and emits its alerts."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.status = handle.getValueState("status", _ROOM_STATE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        changes = _rows(rows).sort_values(["seq", "step"])
+        if self.status.exists():
+            occ, cap, changed = self.status.get()
+        else:
+            occ, cap, changed = 0, None, False
+        room = key[0]
+        seqs, steps, messages = [], [], []
+        for seq, step, delta, new_cap in zip(
+            changes["seq"].tolist(), changes["step"].tolist(), changes["delta"].tolist(), changes["cap"].tolist()
+        ):
+            prev = occ - cap if changed and cap is not None else None
+            occ += int(delta)
+            if new_cap is not None and not pd.isna(new_cap):
+                cap = int(new_cap)
+            changed = True
+            excess = occ - cap if cap is not None else None
+            if excess is not None and excess > 0:
+                seqs.append(seq), steps.append(step), messages.append(str(occ))
+            elif excess == 0 and prev is not None and prev > 0:
+                seqs.append(seq), steps.append(step), messages.append("OK")
+        self.status.update((occ, cap, changed))
+        yield pd.DataFrame({
+            "room": pd.Series([room] * len(seqs), dtype=object), "seq": pd.Series(seqs, dtype="int64"),
+            "step": pd.Series(steps, dtype="int32"), "message": pd.Series(messages, dtype=object),
+        })
+
+    def close(self) -> None:
+        pass
+
+
+def alert_stream(moves: DataFrame, capacities: DataFrame) -> DataFrame:
+    """Alerts ``(room, seq, step, message)`` from a stream of moves ``(seq, student, room)``
+    and a stream of parsed capacities ``(seq, room, capacity)``."""
+    deltas = moves.groupBy("student").transformWithStateInPandas(
+        statefulProcessor=StudentMoves(), outputStructType=DELTAS, outputMode="Append", timeMode="None"
+    )
+    caps = capacities.select("room", "seq", F.lit(1).alias("step"), F.lit(0).alias("delta"), F.col("capacity").alias("cap"))
+    return deltas.unionByName(caps).groupBy("room").transformWithStateInPandas(
+        statefulProcessor=RoomAlerts(), outputStructType=ALERTS, outputMode="Append", timeMode="None"
+    )
+
+
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def capacity_alerts_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Run the alert job over both streams to the end of the available input; the sink holds
+    one ``key = room, value = message`` record per alert.  Returns ``(room, seq, step,
+    message)`` read from the sink.  A later call with the same ``work_dir`` resumes."""
+    work = work_dir or fresh_dir(spark, "capacity_alerts_stream")
+    moves = table_stream(spark, data_dir, "student_moves", max_files_per_trigger).select(
+        "seq", F.col("student").cast("string"), F.col("room").cast("string")
+    )
+    caps = parse_capacities(
+        table_stream(spark, data_dir, "room_capacities", max_files_per_trigger).select("seq", "room", "capacity")
+    )
+    alerts = alert_stream(moves, caps)
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, _ROCKSDB)
+    try:
+        query = (
+            alerts.select(F.col("room").alias("key"), F.col("message").alias("value"), "seq", "step")
+            .writeStream.format("parquet")
+            .option("checkpointLocation", f"{work}/checkpoint")
+            .option("path", f"{work}/alerts")
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+    if query.exception() is not None:
+        raise RuntimeError(f"alert stream failed: {query.exception()}")
+    return spark.read.schema("key string, value string, seq long, step int").parquet(f"{work}/alerts").select(
+        F.col("key").alias("room"), "seq", "step", F.col("value").alias("message")
+    )

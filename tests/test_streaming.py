@@ -12,6 +12,7 @@ from kestrel.streaming import graph as SG
 from kestrel.streaming import history as SH
 from kestrel.streaming import keyed as SK
 from kestrel.streaming import rooms as SR
+from kestrel.streaming import stateful as ST
 from tests.oracle import check_against_sql
 
 
@@ -72,7 +73,9 @@ CASES = [
      rooms.ROOM_LATEST_CAPACITY_SQL),
     (SR.room_occupancy_stream, ["student_moves"], {"student_moves": "seq"}, "student_moves", "seq",
      rooms.ROOM_OCCUPANCY_NOW_SQL),
-    (SR.capacity_alerts_stream, ["student_moves", "room_capacities"],
+    (SR.capacity_alerts_replay_stream, ["student_moves", "room_capacities"],
+     {"student_moves": "seq", "room_capacities": "seq"}, "student_moves", "seq", rooms.CAPACITY_ALERTS_SQL),
+    (ST.capacity_alerts_stream, ["student_moves", "room_capacities"],
      {"student_moves": "seq", "room_capacities": "seq"}, "student_moves", "seq", rooms.CAPACITY_ALERTS_SQL),
     (SH.pair_operations_stream, ["op_events"], {"op_events": "ts_us"}, "op_events", "ts_us", audit.PAIR_OPERATIONS_SQL),
     (SG.connected_components_stream, ["edge_lines"], {"edge_lines": "line_id"}, "edge_lines", "line_id",
@@ -80,7 +83,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("case", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("case", CASES, ids=[f"{c[0].__module__.rsplit('.', 1)[-1]}.{c[0].__name__}" for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_stream_split_and_restart(spark, data_root, tmp_dir, case, folder):
     job, tables, order, table, col, sql = case
@@ -90,18 +93,21 @@ def test_stream_split_and_restart(spark, data_root, tmp_dir, case, folder):
     check_against_sql(result, d, sql)
 
 
-def test_stream_on_table_file(spark, sf_small, tmp_dir):
+@pytest.mark.parametrize("job", [SR.capacity_alerts_replay_stream, ST.capacity_alerts_stream])
+def test_stream_on_table_file(spark, sf_small, tmp_dir, job):
     """Over the table file itself: one micro-batch, same answer as the batch job."""
-    check_against_sql(SR.capacity_alerts_stream(spark, sf_small, work_dir=f"{tmp_dir}/w"), sf_small, rooms.CAPACITY_ALERTS_SQL)
+    check_against_sql(job(spark, sf_small, work_dir=f"{tmp_dir}/w"), sf_small, rooms.CAPACITY_ALERTS_SQL)
 
 
 def test_replayed_batch_is_idempotent(spark, data_root, tmp_dir):
     """A second run over the same input with the same work folder adds nothing."""
     d = f"{data_root}/sf0.001"
     work = f"{tmp_dir}/w"
-    first = sorted(SR.capacity_alerts_stream(spark, d, work_dir=work).collect())
-    second = sorted(SR.capacity_alerts_stream(spark, d, work_dir=work).collect())
-    assert first == second
+    for job in (SR.capacity_alerts_replay_stream, ST.capacity_alerts_stream):
+        work = f"{tmp_dir}/{job.__module__}"
+        first = sorted(job(spark, d, work_dir=work).collect())
+        second = sorted(job(spark, d, work_dir=work).collect())
+        assert first == second
 
 
 def test_kafka_record_mapping(spark):
