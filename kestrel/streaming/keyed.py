@@ -1,10 +1,10 @@
 """Keyed upsert streams: each keeps a table of the latest row per key, current as the log
 streams in, and resumes from its checkpoint without losing or re-applying rows.
 
-Every micro-batch is reduced to one row per key (partial aggregation), merged with the
-table's previous version by the same rule, and written as the next version.  The rule is a
-maximum over a total order (``seq`` or arrival), so replaying a batch or merging a row twice
-changes nothing, and rows may arrive in any order.
+Each is a streaming aggregation whose state (RocksDB) holds the latest row per key; each
+micro-batch appends the rows it changed to a change log, rewritten rather than duplicated
+when a batch replays.  The rule is a maximum over a total order (``seq`` or arrival), so
+rows may arrive in any order and a repeated row changes nothing.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from kestrel.operators import keyed as K
 from kestrel.operators.rooms import parse_capacities
 from kestrel.session import fresh_dir
-from kestrel.streaming.tables import VersionedTable, run_to_end, table_stream
+from kestrel.streaming.tables import BatchLog, run_updates, table_stream
 
 
 def _latest_per_key(df: DataFrame, key: str, order: str, values: list[str]) -> DataFrame:
@@ -34,19 +34,17 @@ def upsert_latest_stream(
     values: list[str],
     schema: T.StructType,
     work_dir: str,
-    prepare=None,
 ) -> DataFrame:
-    """Keep ``(key, *values, order)`` with the largest ``order`` per key from ``stream``."""
-    table = VersionedTable(spark, f"{work_dir}/table", schema)
+    """Keep ``(key, *values, order)`` with the largest ``order`` per key from ``stream``.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch) if prepare else batch
-        fresh = _latest_per_key(rows, key, order, values)
-        merged = _latest_per_key(table.read(before=batch_id).unionByName(fresh), key, order, values)
-        table.write(merged, batch_id)
-
-    run_to_end(stream, handle, f"{work_dir}/checkpoint", "upsert")
-    return table.read()
+    A streaming aggregation keeps the latest row per key in the state store (RocksDB); in
+    update mode each micro-batch emits only the keys it changed, appended to a change log.
+    The table is the log read back with the latest row per key, so a micro-batch costs what
+    it changes, not the size of the table.
+    """
+    log = BatchLog(spark, f"{work_dir}/changes", schema)
+    run_updates(spark, _latest_per_key(stream, key, order, values), log, f"{work_dir}/checkpoint")
+    return _latest_per_key(log.read(), key, order, values)
 
 
 def kv_snapshot_stream(
@@ -86,11 +84,10 @@ def room_capacity_stream(
         T.StructField("room", T.StringType()), T.StructField("capacity", T.IntegerType()),
         T.StructField("seq", T.LongType()),
     ])
-    stream = table_stream(spark, data_dir, "room_capacities", max_files_per_trigger).select("seq", "room", "capacity")
-    return upsert_latest_stream(
-        spark, stream, "room", "seq", ["capacity"], schema, work,
-        prepare=lambda b: parse_capacities(b).select("room", "capacity", "seq"),
+    stream = parse_capacities(
+        table_stream(spark, data_dir, "room_capacities", max_files_per_trigger).select("seq", "room", "capacity")
     )
+    return upsert_latest_stream(spark, stream, "room", "seq", ["capacity"], schema, work)
 
 
 _PARTIAL_SCHEMA = T.StructType([
@@ -109,18 +106,14 @@ def kv_backup_stream(
 ) -> DataFrame:
     """The backup's table kept current as replication and transfer messages stream in.
 
-    State is the per-key summary of ``backup_partials``; each micro-batch's summary is
-    merged into it, which equals applying the rows in arrival order.
+    The state is the per-key summary of ``backup_partials`` (a streaming aggregation of
+    maxima and minima), equal to applying the rows in arrival order; changed summaries are
+    appended to a change log and the table is derived from the latest summary per key.
     """
     work = work_dir or fresh_dir(spark, "kv_backup_stream")
-    state = VersionedTable(spark, f"{work}/state", _PARTIAL_SCHEMA)
+    log = BatchLog(spark, f"{work}/changes", _PARTIAL_SCHEMA)
     stream = table_stream(spark, data_dir, "kv_updates", max_files_per_trigger).select(
         "arrival", "kind", "key", "value", "version"
     )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merged = K.merge_backup_partials(state.read(before=batch_id).unionByName(K.backup_partials(batch)))
-        state.write(merged, batch_id)
-
-    run_to_end(stream, handle, f"{work}/checkpoint", "kv_backup_stream")
-    return K.backup_from_partials(state.read())
+    run_updates(spark, K.backup_partials(stream), log, f"{work}/checkpoint")
+    return K.backup_from_partials(K.merge_backup_partials(log.read()))

@@ -77,12 +77,52 @@ class BatchLog:
             f"{self.path}/batch={batch_id}"
         )
 
+    def write_frame(self, df: DataFrame, batch_id: int) -> None:
+        self.write(df, batch_id)
+
     def read(self) -> DataFrame:
         if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*[f.name for f in self.schema.fields])
 
 
+_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_stateful(spark: SparkSession, start):
+    """Start a stateful query with the RocksDB state store, restoring the session's setting.
+
+    ``start()`` returns a started query; this waits for it and raises its failure.  The
+    provider is recorded in the checkpoint when a query first runs.
+    """
+    before = spark.conf.get(_PROVIDER_KEY, None)
+    spark.conf.set(_PROVIDER_KEY, ROCKSDB)
+    try:
+        query = start()
+        query.awaitTermination()
+    finally:
+        if before is None:
+            spark.conf.unset(_PROVIDER_KEY)
+        else:
+            spark.conf.set(_PROVIDER_KEY, before)
+    if query.exception() is not None:
+        raise RuntimeError(f"stream failed: {query.exception()}")
+
+
+def run_updates(spark: SparkSession, updates: DataFrame, log: "BatchLog", checkpoint: str) -> None:
+    """Run an update-mode stateful query to the end of the available input, appending each
+    micro-batch's changed rows to ``log`` (rewritten, not duplicated, when a batch replays)."""
+    run_stateful(
+        spark,
+        lambda: updates.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(log.write)
+        .trigger(availableNow=True)
+        .start(),
+    )
+
+
 def table_stream(
     spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
