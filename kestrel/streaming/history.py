@@ -1,70 +1,101 @@
 """Pairing a client-history log that arrives as a stream, in any row order.
 
-State: the output table of operations (pending ones with NULL end) and the responses whose
-invocation has not arrived yet.  A micro-batch pairs its invocations and the pending
-operations with its responses and the waiting ones; a completed operation never reverts, so
-late duplicates change nothing.
+Events are grouped by operation: ``(thread_id, seq)`` of the invocation, which is ``seq - 1``
+for a response.  A keyed stateful operator keeps whichever half has arrived; it emits the
+operation as pending (no end) when the invocation comes first and as completed once both are
+there, then drops the state.  The output is an append-only log; the table keeps, per
+operation, its completed row if any, so duplicates arriving late change nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from kestrel.session import fresh_dir
-from kestrel.streaming.tables import VersionedTable, run_to_end, table_stream
+from kestrel.streaming.tables import run_stateful, table_stream
 
 OPS = T.StructType([
     T.StructField("thread_id", T.LongType()), T.StructField("seq", T.LongType()), T.StructField("op", T.StringType()),
     T.StructField("key", T.StringType()), T.StructField("value", T.StringType()),
     T.StructField("start_us", T.LongType()), T.StructField("end_us", T.LongType()),
 ])
-WAITING = T.StructType([
-    T.StructField("thread_id", T.LongType()), T.StructField("seq", T.LongType()),
-    T.StructField("ts_us", T.LongType()), T.StructField("value", T.StringType()),
+_INVOKE = T.StructType([
+    T.StructField("op", T.StringType()), T.StructField("key", T.StringType()),
+    T.StructField("value", T.StringType()), T.StructField("start_us", T.LongType()),
 ])
+_RESPONSE = T.StructType([T.StructField("end_us", T.LongType()), T.StructField("value", T.StringType())])
+
+
+def _none(v):
+    return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
+
+
+class PairEvents(StatefulProcessor):
+    """Joins an operation's invocation and response, whichever arrives first."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.invoke = handle.getValueState("invoke", _INVOKE)
+        self.response = handle.getValueState("response", _RESPONSE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        events = pd.concat(list(rows), ignore_index=True)
+        inv = self.invoke.get() if self.invoke.exists() else None
+        resp = self.response.get() if self.response.exists() else None
+        had_invoke = inv is not None
+        for phase, op, k, value, ts in zip(events["phase"], events["op"], events["key"], events["value"], events["ts_us"]):
+            if phase == "invoke" and inv is None:
+                inv = (op, k, _none(value), int(ts))
+            elif phase == "response" and resp is None:
+                resp = (int(ts), _none(value))
+        out = []
+        if inv is not None and resp is not None:
+            value = resp[1] if inv[0] == "read" else inv[2]
+            out.append((key[0], key[1], inv[0], inv[1], value, inv[3], resp[0]))
+            self.invoke.clear()
+            self.response.clear()
+        elif inv is not None:
+            if not had_invoke:
+                value = None if inv[0] == "read" else inv[2]
+                out.append((key[0], key[1], inv[0], inv[1], value, inv[3], None))
+            self.invoke.update(inv)
+        elif resp is not None:
+            self.response.update(resp)
+        frame = pd.DataFrame(out, columns=[f.name for f in OPS.fields])
+        yield frame.astype({"thread_id": "int64", "seq": "int64", "start_us": "int64", "end_us": object})
+
+    def close(self) -> None:
+        pass
 
 
 def pair_operations_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Operations ``(thread_id, seq, op, key, value, start_us, end_us)`` paired from the
-    streamed ``op_events``; equals the batch pairing once the whole log has arrived."""
+    streamed ``op_events``; equal to the batch pairing once the whole log has arrived."""
     work = work_dir or fresh_dir(spark, "pair_operations_stream")
-    ops = VersionedTable(spark, f"{work}/operations", OPS)
-    waiting = VersionedTable(spark, f"{work}/waiting", WAITING)
-    stream = table_stream(spark, data_dir, "op_events", max_files_per_trigger).select(
-        "thread_id", "seq", "ts_us", "phase", "op", "key", "value"
+    events = table_stream(spark, data_dir, "op_events", max_files_per_trigger).select(
+        "thread_id",
+        F.when(F.col("phase") == "response", F.col("seq") - 1).otherwise(F.col("seq")).alias("op_seq"),
+        "ts_us", "phase", "op", "key", "value",
     )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.distinct().persist()
-        known = ops.read(before=batch_id)
-        invocations = batch.where(F.col("phase") == "invoke").select(
-            "thread_id", "seq", "op", "key", "value", F.col("ts_us").alias("start_us"), F.lit(None).cast("bigint").alias("end_us")
-        )
-        responses = (
-            batch.where(F.col("phase") == "response").select("thread_id", "seq", "ts_us", "value")
-            .unionByName(waiting.read(before=batch_id))
-            .dropDuplicates(["thread_id", "seq"])
-            .select("thread_id", (F.col("seq") - 1).alias("seq"), F.col("ts_us").alias("r_end"), F.col("value").alias("r_value"))
-        )
-        fresh = invocations.join(known.select("thread_id", "seq"), ["thread_id", "seq"], "left_anti").dropDuplicates(["thread_id", "seq"])
-        pending = known.where(F.col("end_us").isNull()).unionByName(fresh)
-        paired = pending.join(responses, ["thread_id", "seq"], "left").select(
-            "thread_id", "seq", "op", "key",
-            F.when((F.col("op") == "read") & F.col("r_end").isNotNull(), F.col("r_value")).otherwise(F.col("value")).alias("value"),
-            "start_us", F.coalesce("end_us", "r_end").alias("end_us"),
-        )
-        done = known.where(F.col("end_us").isNotNull())
-        table = done.unionByName(paired.join(done.select("thread_id", "seq"), ["thread_id", "seq"], "left_anti"))
-        ops.write(table, batch_id)
-        still = responses.join(table.select("thread_id", "seq"), ["thread_id", "seq"], "left_anti").select(
-            "thread_id", (F.col("seq") + 1).alias("seq"), F.col("r_end").alias("ts_us"), F.col("r_value").alias("value")
-        )
-        waiting.write(still, batch_id)
-        batch.unpersist()
-
-    run_to_end(stream, handle, f"{work}/checkpoint", "pair_operations")
-    return ops.read()
+    paired = events.groupBy("thread_id", "op_seq").transformWithStateInPandas(
+        statefulProcessor=PairEvents(), outputStructType=OPS, outputMode="Append", timeMode="None"
+    )
+    run_stateful(
+        spark,
+        lambda: paired.writeStream.format("parquet")
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .option("path", f"{work}/operations")
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start(),
+    )
+    log = spark.read.schema(OPS).parquet(f"{work}/operations")
+    best = F.max_by(F.struct(*[f.name for f in OPS.fields]), F.col("end_us").isNotNull())
+    return log.groupBy("thread_id", "seq").agg(best.alias("o")).select("o.*")

@@ -23,7 +23,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from kestrel.operators.rooms import parse_capacities
 from kestrel.session import fresh_dir
-from kestrel.streaming.tables import table_stream
+from kestrel.streaming.tables import run_stateful, table_stream
 
 DELTAS = T.StructType([
     T.StructField("room", T.StringType()), T.StructField("seq", T.LongType()), T.StructField("step", T.IntegerType()),
@@ -120,9 +120,6 @@ def alert_stream(moves: DataFrame, capacities: DataFrame) -> DataFrame:
     )
 
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def capacity_alerts_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -137,27 +134,70 @@ def capacity_alerts_stream(
         table_stream(spark, data_dir, "room_capacities", max_files_per_trigger).select("seq", "room", "capacity")
     )
     alerts = alert_stream(moves, caps)
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, _ROCKSDB)
-    try:
-        query = (
-            alerts.select(F.col("room").alias("key"), F.col("message").alias("value"), "seq", "step")
-            .writeStream.format("parquet")
-            .option("checkpointLocation", f"{work}/checkpoint")
-            .option("path", f"{work}/alerts")
-            .outputMode("append")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-    if query.exception() is not None:
-        raise RuntimeError(f"alert stream failed: {query.exception()}")
+    run_stateful(
+        spark,
+        lambda: alerts.select(F.col("room").alias("key"), F.col("message").alias("value"), "seq", "step")
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .option("path", f"{work}/alerts")
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start(),
+    )
     return spark.read.schema("key string, value string, seq long, step int").parquet(f"{work}/alerts").select(
         F.col("key").alias("room"), "seq", "step", F.col("value").alias("message")
     )
+
+
+_COUNT_STATE = T.StructType([T.StructField("occupancy", T.LongType())])
+COUNTS = T.StructType([
+    T.StructField("room", T.StringType()), T.StructField("occupancy", T.LongType()), T.StructField("seq", T.LongType()),
+])
+
+
+class RoomCount(StatefulProcessor):
+    """Keeps a room's student count; emits the count after each micro-batch that changes it."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.count = handle.getValueState("count", _COUNT_STATE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        changes = _rows(rows)
+        total = (self.count.get()[0] if self.count.exists() else 0) + int(changes["delta"].sum())
+        self.count.update((total,))
+        yield pd.DataFrame({
+            "room": pd.Series([key[0]], dtype=object), "occupancy": pd.Series([total], dtype="int64"),
+            "seq": pd.Series([int(changes["seq"].max())], dtype="int64"),
+        })
+
+    def close(self) -> None:
+        pass
+
+
+def room_occupancy_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The current student count of every room from the move stream: ``(room, occupancy)``.
+
+    Moves become deltas in the per-student operator; a per-room operator keeps the count and
+    appends it, with the batch's last seq, whenever it changes.  The table is the latest
+    appended count per room."""
+    work = work_dir or fresh_dir(spark, "room_occupancy_stream")
+    moves = table_stream(spark, data_dir, "student_moves", max_files_per_trigger).select("seq", "student", "room")
+    deltas = moves.groupBy("student").transformWithStateInPandas(
+        statefulProcessor=StudentMoves(), outputStructType=DELTAS, outputMode="Append", timeMode="None"
+    )
+    counts = deltas.groupBy("room").transformWithStateInPandas(
+        statefulProcessor=RoomCount(), outputStructType=COUNTS, outputMode="Append", timeMode="None"
+    )
+    run_stateful(
+        spark,
+        lambda: counts.writeStream.format("parquet")
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .option("path", f"{work}/counts")
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start(),
+    )
+    log = spark.read.schema(COUNTS).parquet(f"{work}/counts")
+    return log.groupBy("room").agg(F.max_by("occupancy", "seq").alias("occupancy"))

@@ -71,6 +71,8 @@ CASES = [
      rooms.STUDENT_LATEST_ROOM_SQL),
     (SK.room_capacity_stream, ["room_capacities"], {"room_capacities": "seq"}, "room_capacities", "seq",
      rooms.ROOM_LATEST_CAPACITY_SQL),
+    (ST.room_occupancy_stream, ["student_moves"], {"student_moves": "seq"}, "student_moves", "seq",
+     rooms.ROOM_OCCUPANCY_NOW_SQL),
     (SR.room_occupancy_stream, ["student_moves"], {"student_moves": "seq"}, "student_moves", "seq",
      rooms.ROOM_OCCUPANCY_NOW_SQL),
     (SR.capacity_alerts_replay_stream, ["student_moves", "room_capacities"],
@@ -129,3 +131,18 @@ def test_keyed_file_source_and_sink(spark, tmp_dir):
     query.stop()
     got = sorted(tuple(r) for r in spark.read.parquet(f"{tmp_dir}/out").collect())
     assert got == [("s1", "R1"), ("s2", "R2")]
+
+
+def test_pairing_with_responses_first(spark, data_root, tmp_dir):
+    """Events in reverse time order: responses arrive before their invocations."""
+    d = f"{data_root}/odd"
+    table = pq.read_table(f"{d}/op_events.parquet").sort_by([("ts_us", "descending")])
+    folder = f"{tmp_dir}/src/op_events.parquet"
+    os.makedirs(folder)
+    step = table.num_rows // 4 + 1
+    for i in range(4):
+        part = f"{folder}/part-{i:05d}.parquet"
+        pq.write_table(table.slice(i * step, step), part)
+        os.utime(part, (1_000_000 + i, 1_000_000 + i))
+    got = SH.pair_operations_stream(spark, f"{tmp_dir}/src", work_dir=f"{tmp_dir}/w", max_files_per_trigger=1)
+    check_against_sql(got, d, audit.PAIR_OPERATIONS_SQL)
