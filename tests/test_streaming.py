@@ -144,5 +144,6 @@ def test_pairing_with_responses_first(spark, data_root, tmp_dir):
         part = f"{folder}/part-{i:05d}.parquet"
         pq.write_table(table.slice(i * step, step), part)
         os.utime(part, (1_000_000 + i, 1_000_000 + i))
-    got = SH.pair_operations_stream(spark, f"{tmp_dir}/src", work_dir=f"{tmp_dir}/w", max_files_per_trigger=1)
-    check_against_sql(got, d, audit.PAIR_OPERATIONS_SQL)
+    for job in (SH.pair_operations_stream, SH.pair_operations_stateful):
+        got = job(spark, f"{tmp_dir}/src", work_dir=f"{tmp_dir}/w-{job.__name__}", max_files_per_trigger=1)
+        check_against_sql(got, d, audit.PAIR_OPERATIONS_SQL)
