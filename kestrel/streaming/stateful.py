@@ -52,8 +52,11 @@ class StudentMoves(StatefulProcessor):
         self.where = handle.getValueState("room", _ROOM_OF_STUDENT)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        moves = _rows(rows).sort_values("seq")
-        current = self.where.get()[0] if self.where.exists() else None
+        moves = _rows(rows)
+        if len(moves) > 1:
+            moves = moves.sort_values("seq")
+        held = self.where.get()
+        current = held[0] if held is not None else None
         out_room, out_seq, out_step, out_delta = [], [], [], []
         for seq, room in zip(moves["seq"].tolist(), moves["room"].tolist()):
             if current is not None:
@@ -79,10 +82,8 @@ class RoomAlerts(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         changes = _rows(rows).sort_values(["seq", "step"])
-        if self.status.exists():
-            occ, cap, changed = self.status.get()
-        else:
-            occ, cap, changed = 0, None, False
+        held = self.status.get()
+        occ, cap, changed = held if held is not None else (0, None, False)
         room = key[0]
         seqs, steps, messages = [], [], []
         for seq, step, delta, new_cap in zip(
@@ -163,7 +164,8 @@ class RoomCount(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         changes = _rows(rows)
-        total = (self.count.get()[0] if self.count.exists() else 0) + int(changes["delta"].sum())
+        held = self.count.get()
+        total = (held[0] if held is not None else 0) + int(changes["delta"].sum())
         self.count.update((total,))
         yield pd.DataFrame({
             "room": pd.Series([key[0]], dtype=object), "occupancy": pd.Series([total], dtype="int64"),
