@@ -29,7 +29,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -48,7 +48,20 @@ def rows_of_sql(con: duckdb.DuckDBPyConnection, sql: str) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((x is None, repr(type(x)), x if not isinstance(x, tuple) else repr(x)) for x in row)
+    def one(x):
+        if isinstance(x, float):
+            x = round(x, 3)
+        return (x is None, repr(type(x)), x if not isinstance(x, tuple) else repr(x))
+
+    return tuple(one(x) for x in row)
+
+
+def _same(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_same(a, b) for a, b in zip(x, y))
+    return x == y
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
@@ -56,7 +69,7 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     e = sorted(expected, key=_key)
     assert len(a) == len(e), f"row counts differ: {len(a)} vs {len(e)}"
     for x, y in zip(a, e):
-        assert x == y, f"first differing rows: {x} vs {y}"
+        assert _same(x, y), f"first differing rows: {x} vs {y}"
 
 
 def check_against_sql(df: DataFrame, data_dir: str, sql: str) -> int:
