@@ -1,7 +1,7 @@
 """Rating-matrix and word-count jobs over ``rating_lines``.
 
-Reference SQL (DuckDB dialect, tables registered under their own names) states what the exact
-jobs return; tests compare each job with it.
+SQL constants (DuckDB dialect, tables registered under their own names) state what the exact
+jobs return; tests compare each job with them.
 """
 
 from __future__ import annotations

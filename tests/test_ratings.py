@@ -156,7 +156,6 @@ def test_materialized_round_trip(spark, sf_small, tmp_dir):
     again = spark.read.parquet(tmp_dir)
     assert sorted(back.collect()) == sorted(again.collect()) == sorted(P.parse_rating_lines(spark, sf_small).collect())
     assert dict(again.dtypes)["ratings"] == "array<int>"
-    assert F is not None
 
 
 def _held_out_rmse(spark, rated, rank=4, reg=0.05):
