@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.tokens import comma_tokens
+from kestrel.session import ship_package
 
 
 def tokenize(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -55,6 +56,7 @@ def heavy_tokens(tokens: DataFrame, k: int = 100, min_share: float = 0.001, coun
     candidates are then counted exactly in one more pass and kept when their count reaches
     ``min_share`` of all tokens.  Every token above a share of ``1 / (counters + 1)`` is found.
     """
+    ship_package(tokens.sparkSession)
     only = tokens.select("token")
     total = only.count()
     candidates = (

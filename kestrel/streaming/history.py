@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from kestrel.session import fresh_dir
+from kestrel.session import fresh_dir, ship_package
 from kestrel.streaming.tables import BatchLog, run_stateful, run_updates, table_stream
 
 OPS = T.StructType([
@@ -123,6 +123,7 @@ def pair_operations_stateful(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The pairing with ``PairEvents``: state per operation only while it is incomplete."""
+    ship_package(spark)
     work = work_dir or fresh_dir(spark, "pair_operations_stateful")
     events = table_stream(spark, data_dir, "op_events", max_files_per_trigger).select(
         "thread_id",

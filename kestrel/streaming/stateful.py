@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from kestrel.operators.rooms import parse_capacities
-from kestrel.session import fresh_dir
+from kestrel.session import fresh_dir, ship_package
 from kestrel.streaming.tables import run_stateful, table_stream
 
 DELTAS = T.StructType([
@@ -127,6 +127,7 @@ def capacity_alerts_stream(
     """Run the alert job over both streams to the end of the available input; the sink holds
     one ``key = room, value = message`` record per alert.  Returns ``(room, seq, step,
     message)`` read from the sink.  A later call with the same ``work_dir`` resumes."""
+    ship_package(spark)
     work = work_dir or fresh_dir(spark, "capacity_alerts_stream")
     moves = table_stream(spark, data_dir, "student_moves", max_files_per_trigger).select(
         "seq", F.col("student").cast("string"), F.col("room").cast("string")
@@ -184,6 +185,7 @@ def room_occupancy_stream(
     Moves become deltas in the per-student operator; a per-room operator keeps the count and
     appends it, with the batch's last seq, whenever it changes.  The table is the latest
     appended count per room."""
+    ship_package(spark)
     work = work_dir or fresh_dir(spark, "room_occupancy_stream")
     moves = table_stream(spark, data_dir, "student_moves", max_files_per_trigger).select("seq", "student", "room")
     deltas = moves.groupBy("student").transformWithStateInPandas(
