@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.operators.changelog import latest_by_key, stream_table_join
 from kestrel.operators.prefix import Running, keyed_prefix
 
 _DECIMAL = r"^[0-9]+$"
@@ -44,15 +45,8 @@ def current_room(moves: DataFrame, chunk_span: int, seed: DataFrame | None = Non
     rows = moves.select("seq", "student", "room")
     if seed is not None:
         rows = rows.unionByName(seed.select(F.lit(SEED_SEQ).cast("bigint").alias("seq"), "student", "room"))
-    prior = keyed_prefix(
-        rows,
-        keys=["student"],
-        order=[F.col("seq")],
-        span=F.col("seq"),
-        aggs=[Running("_prev", "max", F.struct("seq", "room"))],
-        chunk_span=chunk_span,
-    )
-    return prior.where(F.col("seq") != SEED_SEQ).select("seq", "student", F.col("_prev.room").alias("old_room"), "room")
+    changes = latest_by_key(rows, chunk_span, key="student", value="room", seq="seq")
+    return changes.where(F.col("seq") != SEED_SEQ).select("seq", "student", "old_room", "room")
 
 
 def occupancy_deltas(changes: DataFrame) -> DataFrame:
@@ -144,20 +138,13 @@ def capacity_alerts(timeline: DataFrame) -> DataFrame:
 def moves_with_capacity(moves: DataFrame, capacities: DataFrame, chunk_span: int) -> DataFrame:
     """Stream-table join: each move with its room's latest capacity set before it.
     Moves into rooms without a capacity yet give no row."""
-    m = moves.select("seq", "student", "room", F.lit(None).cast("int").alias("cap"), F.lit(1).alias("is_move"))
-    c = capacities.select("seq", F.lit(None).cast("string").alias("student"), "room",
-                          F.col("capacity").alias("cap"), F.lit(0).alias("is_move"))
-    asof = keyed_prefix(
-        m.unionByName(c),
-        keys=["room"],
-        order=[F.col("seq"), F.col("is_move")],
-        span=F.col("seq"),
-        aggs=[Running("_cap", "max", F.when(F.col("cap").isNotNull(), F.struct("seq", "cap")))],
-        chunk_span=chunk_span,
-    )
-    return asof.where((F.col("is_move") == 1) & F.col("_cap").isNotNull()).select(
-        "seq", "student", "room", F.col("_cap.cap").alias("capacity")
-    )
+    return stream_table_join(
+        moves.select("seq", "student", "room"),
+        capacities.select("seq", "room", "capacity"),
+        chunk_span,
+        key="room",
+        columns=("capacity",),
+    ).select("seq", "student", "room", "capacity")
 
 
 def final_status(moves: DataFrame, capacities: DataFrame) -> DataFrame:

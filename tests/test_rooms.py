@@ -83,3 +83,17 @@ CASES = [
 def test_jobs_match_sql(spark, data_root, folder, job, sql):
     d = f"{data_root}/{folder}"
     check_against_sql(job(spark, d), d, sql)
+
+
+def test_generic_changelog_operators(spark):
+    from kestrel.operators.changelog import latest_by_key, stream_table_join
+
+    log = spark.createDataFrame([("a", "x", 1), ("b", "y", 2), ("a", "z", 3), ("a", "z", 5)], "key string, value string, seq long")
+    got = sorted(tuple(r) for r in latest_by_key(log, chunk_span=2).collect())
+    assert got == [("a", 1, None, "x"), ("a", 3, "x", "z"), ("a", 5, "z", "z"), ("b", 2, None, "y")]
+    table = spark.createDataFrame([("a", 10, 2), ("a", 20, 4), ("c", 1, 0)], "key string, value int, seq long")
+    recs = spark.createDataFrame([("a", 1, "r1"), ("a", 3, "r3"), ("a", 4, "r4"), ("b", 5, "r5")], "key string, seq long, tag string")
+    joined = sorted(tuple(r) for r in stream_table_join(recs, table, chunk_span=2).collect())
+    assert joined == [("a", 3, "r3", 10), ("a", 4, "r4", 20)]
+    outer = sorted(tuple(r) for r in stream_table_join(recs, table, chunk_span=2, inner=False).collect())
+    assert outer == [("a", 1, "r1", None), ("a", 3, "r3", 10), ("a", 4, "r4", 20), ("b", 5, "r5", None)]
