@@ -52,11 +52,13 @@ def _next_students(students: DataFrame, moves: DataFrame) -> DataFrame:
 def capacity_alerts_replay_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The alert job with each micro-batch replayed by the batch operators (hot rooms split
-    into chunks within the batch) and state carried in versioned tables.  Returns the sink's
-    records as ``(room, seq, step, message)``; a later call with the same ``work_dir``
-    resumes after the last committed micro-batch.  ``kestrel.streaming.stateful`` holds the
-    keyed-state variant, which touches only the keys of each batch."""
+    """The alert job on live streams: each micro-batch is replayed by the batch operators
+    (JVM-side, hot rooms split into chunks within the batch), seeded with the students' rooms
+    and the rooms' status carried in versioned state tables; alerts are appended to the sink
+    as ``key = room, value = message`` records.  Returns the sink's records as ``(room, seq,
+    step, message)``; a later call with the same ``work_dir`` resumes after the last committed
+    micro-batch.  ``kestrel.streaming.stateful`` holds a keyed-state variant whose work per
+    batch is per touched key, but with a Python call per key."""
     work = work_dir or fresh_dir(spark, "capacity_alerts_stream")
     students = VersionedTable(spark, f"{work}/students", STUDENTS)
     rooms = VersionedTable(spark, f"{work}/rooms", ROOMS)
