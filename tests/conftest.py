@@ -54,3 +54,11 @@ def sf_mid(data_root: str) -> str:
 @pytest.fixture()
 def tmp_dir() -> str:
     return tempfile.mkdtemp(prefix="kestrel-case-")
+
+
+def folder_path(data_root: str, folder: str) -> str:
+    """The table folder ``folder`` under the data root; the test is skipped when it is absent."""
+    path = f"{data_root}/{folder}"
+    if not os.path.isdir(path):
+        pytest.skip(f"no table folder {path}")
+    return path

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from kestrel.operators import graph as G
 from kestrel.plans import graph as P
 from kestrel.sources.text import parse_edge_lines
+from tests.conftest import folder_path
 from tests.oracle import check_against_sql
 
 
@@ -101,7 +102,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_jobs_match_sql(spark, data_root, folder, job, sql):
-    d = f"{data_root}/{folder}"
+    d = folder_path(data_root, folder)
     check_against_sql(job(spark, d), d, sql)
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from kestrel.operators import keyed as K
 from kestrel.plans import keyed as P
+from tests.conftest import folder_path
 from tests.oracle import check_against_sql
 
 LOG = "key string, value string, seq long"
@@ -88,7 +89,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_jobs_match_sql(spark, data_root, folder, job, sql):
-    d = f"{data_root}/{folder}"
+    d = folder_path(data_root, folder)
     check_against_sql(job(spark, d), d, sql)
 
 

@@ -9,6 +9,7 @@ from kestrel.operators import ratings as R
 from kestrel.operators import tokens as TK
 from kestrel.plans import ratings as P
 from kestrel.sources.text import parse_rating_lines
+from tests.conftest import folder_path
 from tests.oracle import check_against_sql
 
 SAMPLE = ["Apocalypto,3,5,4,,5,4", "Apollo 13,,,4,5,,5", "The Lord of The Rings,5,4,4,,3,2"]
@@ -127,7 +128,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_jobs_match_sql(spark, data_root, folder, job, sql):
-    d = f"{data_root}/{folder}"
+    d = folder_path(data_root, folder)
     check_against_sql(job(spark, d), d, sql)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import rooms as RM
 from kestrel.plans import rooms as P
+from tests.conftest import folder_path
 from tests.oracle import check_against_sql
 
 # (seq, stream, key, value): student records are student,room; capacity records room,capacity.
@@ -81,7 +82,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_jobs_match_sql(spark, data_root, folder, job, sql):
-    d = f"{data_root}/{folder}"
+    d = folder_path(data_root, folder)
     check_against_sql(job(spark, d), d, sql)
 
 

@@ -13,6 +13,7 @@ from kestrel.streaming import history as SH
 from kestrel.streaming import keyed as SK
 from kestrel.streaming import rooms as SR
 from kestrel.streaming import stateful as ST
+from tests.conftest import folder_path
 from tests.oracle import check_against_sql
 
 
@@ -89,7 +90,7 @@ CASES = [
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_stream_split_and_restart(spark, data_root, tmp_dir, case, folder):
     job, tables, order, table, col, sql = case
-    d = f"{data_root}/{folder}"
+    d = folder_path(data_root, folder)
     bounds = seq_bounds(spark, d, table, col, 4)
     result = run_in_two_stages(spark, tmp_dir, d, job, tables, order, bounds, per_trigger=1)
     check_against_sql(result, d, sql)
@@ -135,7 +136,7 @@ def test_keyed_file_source_and_sink(spark, tmp_dir):
 
 def test_pairing_with_responses_first(spark, data_root, tmp_dir):
     """Events in reverse time order: responses arrive before their invocations."""
-    d = f"{data_root}/odd"
+    d = folder_path(data_root, "odd")
     table = pq.read_table(f"{d}/op_events.parquet").sort_by([("ts_us", "descending")])
     folder = f"{tmp_dir}/src/op_events.parquet"
     os.makedirs(folder)
