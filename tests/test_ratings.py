@@ -207,3 +207,16 @@ def test_top_tokens_meet_bounds_on_table(spark, data_root):
     assert len(got) <= 100
     assert all(t in got for t, n in exact.items() if n > total / 100)
     assert all(abs(est - exact[t]) <= 0.01 * exact[t] and exact[t] >= total / 1000 for t, est in got.items())
+
+
+def test_sampled_similarity_is_unbiased_on_average(spark, sf_small):
+    """Averaged over several user samples, the estimated total agreement is close to exact."""
+    wide = parse_rating_lines(
+        spark.read.parquet(f"{sf_small}/rating_lines.parquet").select("line_id", "line")
+    ).dropDuplicates(["title"]).select("title", "ratings")
+    exact = R.movie_similarity(wide, include_zero=False).agg(F.sum("similarity")).first()[0]
+    estimates = [
+        R.sampled_similarity(wide, fraction=0.5, seed=s).agg(F.sum("similarity")).first()[0] or 0.0
+        for s in range(6)
+    ]
+    assert abs(sum(estimates) / len(estimates) - exact) <= 0.1 * exact
