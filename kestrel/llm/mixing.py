@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.common import WORD, positions, source_key, stored, unit_hash
+from kestrel.llm.common import WORD, free_name, positions, source_key, stored, unit_hash
 from kestrel.sources.tables import read_table
 
 COPY_LIMIT = 2
@@ -183,3 +183,16 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixture.select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"
     )
+
+
+def take_mixture(documents: DataFrame) -> DataFrame:
+    """``documents`` as the mixture takes them: each row as often as its copies say, or not at all."""
+    row, times = free_name(documents, "row"), free_name(documents, "times")
+    marked = stored(documents.withColumn(row, F.monotonically_increasing_id()), "mix_marked")
+    sizes = marked.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.col(row).alias("row"))
+    copies = mix(sizes).where("copies > 0").select(F.col("row").alias(row), F.col("copies").alias(times))
+    return (
+        marked.join(copies, row)
+        .select(*documents.columns, F.explode(F.array_repeat(F.lit(0), F.col(times))).alias(times))
+        .drop(times)
+    )
