@@ -30,6 +30,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: How far below the worst piece an uncovered character scores.
 UNKNOWN_PENALTY = 10.0
 WORDS_KEPT = 500_000
+#: Characters of text whose new words are searched together.
+CHARACTERS_AT_ONCE = 1 << 21
 
 
 @dataclass
@@ -189,18 +191,25 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
         """The piece ids of each text; null stays null, and an empty text has none."""
-        return [None if t is None else self._encode(t) for t in texts]
-
-    def _encode(self, text: str) -> np.ndarray:
-        if not text:
-            return np.zeros(0, np.int32)
-        words = re.findall(self.vocabulary.split, " " + text)
-        fresh = list(set(words).difference(self.known))
+        found: list[np.ndarray | None] = []
+        waiting, held = [], 0
+        for text in texts:
+            waiting.append(re.findall(self.vocabulary.split, " " + text) if text else text)
+            held += len(text or "")
+            if held >= CHARACTERS_AT_ONCE:
+                found += self._join(waiting)
+                waiting, held = [], 0
+        return found + self._join(waiting)
+
+    def _join(self, texts: list[list[str] | str | None]) -> list[np.ndarray | None]:
+        """The ids of texts given as words, after a search for the words not yet known."""
+        words = set().union(*(t for t in texts if t))
+        if len(self.known) > WORDS_KEPT:
+            self.known = {}
+        fresh = list(words.difference(self.known))
         if fresh:
-            if len(self.known) > WORDS_KEPT:
-                self.known, fresh = {}, list(set(words))
             self.known.update(zip(fresh, cut([w.encode() for w in fresh], self.vocabulary), strict=True))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
+        return [None if t is None else np.frombuffer(b"".join(map(self.known.__getitem__, t)), np.int32) for t in texts]
 
 
 def decode(ids: np.ndarray | None, vocabulary: Vocabulary) -> str | None:
