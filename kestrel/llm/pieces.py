@@ -29,9 +29,11 @@ MARKER = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: How far below the worst piece an uncovered character scores.
 UNKNOWN_PENALTY = 10.0
-WORDS_KEPT = 500_000
+WORDS_KEPT = 150_000
 #: Characters of text whose new words are searched together.
-CHARACTERS_AT_ONCE = 1 << 21
+CHARACTERS_AT_ONCE = 1 << 19
+#: Rows that are handed back to Spark at once.
+ROWS_AT_ONCE = 1_000
 
 
 @dataclass
@@ -235,7 +237,7 @@ def encode_documents(documents: DataFrame, model_path: str) -> DataFrame:
         encoder = Encoder(vocabulary)
         is_byte = np.zeros(len(vocabulary.pieces), bool)
         is_byte[vocabulary.bytes_ids] = True
-        for batch in batches:
+        for batch in (b.iloc[i : i + ROWS_AT_ONCE].reset_index(drop=True) for b in batches for i in range(0, len(b), ROWS_AT_ONCE)):
             texts = [t if isinstance(t, str) else None for t in batch["text"]]
             ids = encoder.encode(texts)
             counts = pd.DataFrame(
