@@ -12,6 +12,6 @@ def comma_tokens(line: Column) -> Column:
     A line without a comma is one token (itself, even when empty); a line of only commas has
     none; empty fields before the last non-empty one stay as empty tokens.
     """
-    return F.when(line.rlike("^,+$"), F.array().cast("array<string>")).otherwise(
-        F.split(F.regexp_replace(line, ",+$", ""), ",", -1)
+    return F.when(line.rlike(r"^,+\z"), F.array().cast("array<string>")).otherwise(
+        F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
     )

@@ -5,11 +5,13 @@ each round is one aggregation and one join over the edge set, oriented from the
 smaller endpoint, and the edge set shrinks to one star per component.  Labels are the smallest
 vertex of each component, in signed order.  The lineage is cut every round with a reliable
 table written to the session's shared work folder (the previous round's table is removed),
-and the loop stops exactly at the fixed point; reaching the round limit raises.
+and the loop runs to the fixed point.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,12 +53,12 @@ def _is_star_forest(e: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(vertex, component)`` for every vertex named by ``edges (src, dst)``.
 
     ``component`` is the smallest vertex id of the vertex's connected component.  Self-loops
     and repeated or reversed edges change nothing; a vertex seen only in a self-loop is its
-    own component.  Raises ``RuntimeError`` if ``max_rounds`` rounds do not converge.
+    own component.
     """
     vertices = (
         edges.select(F.col("src").alias("vertex")).unionByName(edges.select(F.col("dst").alias("vertex"))).distinct()
@@ -79,12 +81,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         .distinct(),
         0,
     )
-    for i in range(1, max_rounds + 1):
+    for i in itertools.count(1):
         e = cut(_small_star(_large_star(e)), i)
         if _is_star_forest(e):
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return vertices.join(e.withColumnRenamed("a", "vertex"), "vertex", "left").select(
         "vertex", F.coalesce("b", "vertex").alias("component")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kestrel.operators.changelog import latest_by_key, stream_table_join
 from kestrel.operators.prefix import Running, keyed_prefix
 
-_DECIMAL = r"^[0-9]+$"
+_DECIMAL = r"^[0-9]+\z"
 # Seq given to carried-over state rows: before every real change.
 SEED_SEQ = -(1 << 62)
 
@@ -135,6 +135,42 @@ def capacity_alerts(timeline: DataFrame) -> DataFrame:
     )
 
 
+def over_capacity_episodes(timeline: DataFrame, times: DataFrame, chunk_span: int) -> DataFrame:
+    """Unbroken runs of changes that leave a room over capacity, with when they began and ended.
+
+    ``(room, from_seq, until_seq, from_time, until_time, peak_excess)``; ``until_seq`` is the room's first change after the
+    run, null while it lasts.  ``times`` has the ``event_time`` of each ``seq``.
+    """
+    over = F.coalesce(F.col("excess") > 0, F.lit(False))
+    was_over = F.coalesce(F.col("prev_excess") > 0, F.lit(False))
+    numbered = keyed_prefix(
+        timeline.where(over | was_over).select(
+            "room", "seq", "step", "excess", over.alias("over"), (over & ~was_over).cast("long").alias("starts")
+        ),
+        keys=["room"],
+        order=[F.col("seq"), F.col("step")],
+        span=F.col("seq"),
+        aggs=[Running("run", "sum", F.col("starts"))],
+        chunk_span=chunk_span,
+        inclusive=True,
+    )
+    runs = (
+        numbered.groupBy("room", "run")
+        .agg(
+            F.min(F.when(F.col("over"), F.col("seq"))).alias("from_seq"),
+            F.min(F.when(~F.col("over"), F.col("seq"))).alias("until_seq"),
+            F.max(F.when(F.col("over"), F.col("excess"))).alias("peak_excess"),
+        )
+    )
+    begun = times.select(F.col("seq").alias("from_seq"), F.col("event_time").alias("from_time"))
+    ended = times.select(F.col("seq").alias("until_seq"), F.col("event_time").alias("until_time"))
+    return (
+        runs.join(begun, "from_seq", "left")
+        .join(ended, "until_seq", "left")
+        .select("room", "from_seq", "until_seq", "from_time", "until_time", "peak_excess")
+    )
+
+
 def moves_with_capacity(moves: DataFrame, capacities: DataFrame, chunk_span: int) -> DataFrame:
     """Stream-table join: each move with its room's latest capacity set before it.
     Moves into rooms without a capacity yet give no row."""

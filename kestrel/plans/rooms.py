@@ -74,6 +74,14 @@ def capacity_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return alerts
 
 
+def over_capacity_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each room went over capacity, when that ended, and by how many at worst."""
+    times = read_table(spark, data_dir, "student_moves").select("seq", "event_time").unionByName(
+        read_table(spark, data_dir, "room_capacities").select("seq", "event_time")
+    )
+    return RM.over_capacity_episodes(_timeline(spark, data_dir), times, _span(spark, data_dir))
+
+
 def room_final_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupancy and capacity of every room after both logs."""
     return RM.final_status(_moves(spark, data_dir), _caps(spark, data_dir))
@@ -187,3 +195,20 @@ SELECT room, CAST(arg_max(capacity, seq) AS INTEGER) AS capacity, max(seq) AS se
 ROOM_OCCUPANCY_NOW_SQL = f"""
 SELECT room, occupancy FROM ({ROOM_FINAL_STATUS_SQL}) WHERE room IN (SELECT room FROM student_moves)
 """
+
+OVER_CAPACITY_EPISODES_SQL = f"""
+WITH changes AS ({ROOM_STATUS_CHANGES_SQL}),
+marked AS (
+  SELECT *, coalesce(occupancy > capacity, false) AS over,
+         lead(seq) OVER w AS next_seq,
+         row_number() OVER w - row_number() OVER (PARTITION BY room, coalesce(occupancy > capacity, false) ORDER BY seq, step) AS run
+  FROM changes WINDOW w AS (PARTITION BY room ORDER BY seq, step)),
+runs AS (
+  SELECT room, min(seq) AS from_seq, arg_max(coalesce(next_seq, -1), (seq, step)) AS until_seq,
+         max(occupancy - capacity) AS peak_excess
+  FROM marked WHERE over GROUP BY room, run),
+times AS (SELECT seq, event_time FROM student_moves UNION ALL SELECT seq, event_time FROM room_capacities)
+SELECT r.room, r.from_seq, nullif(r.until_seq, -1) AS until_seq, a.event_time AS from_time, b.event_time AS until_time,
+       CAST(r.peak_excess AS BIGINT) AS peak_excess
+FROM runs r JOIN times a ON a.seq = r.from_seq LEFT JOIN times b ON b.seq = r.until_seq
+"""

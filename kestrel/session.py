@@ -2,7 +2,7 @@
 
 Jobs that cut lineage, keep streaming state or write reports need a folder that every
 executor can reach.  On a cluster that is ``spark.checkpoint.dir`` (shared storage).  When the
-session names none, as in local tests, a fresh folder is created once per session.
+session names none, a local session creates a fresh folder once; any other stops with an error.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get(_CONF_KEY, None)
         if not root:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             root = tempfile.mkdtemp(prefix="kestrel-work-")
             spark.conf.set(_CONF_KEY, root)
         sc.setCheckpointDir(root)

@@ -38,11 +38,10 @@ def sink_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
 def sink_single_sorted(df: DataFrame, path: str, order_by: Sequence[str], sep: str = ",") -> None:
     """Write a report as one text file in key order.
 
-    A global sort range-partitions the rows; ``coalesce(1)`` then concatenates the sorted
-    ranges in order without another shuffle, so only the final write is single-task.
+    One task sorts and writes the whole report, so this is for small ones.
     """
-    ordered = df.orderBy(*order_by)
-    delimited_lines(ordered, sep).coalesce(1).write.mode("overwrite").text(path)
+    ordered = df.repartition(1).sortWithinPartitions(*order_by)
+    delimited_lines(ordered, sep).write.mode("overwrite").text(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:

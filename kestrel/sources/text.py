@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A rating field: an optionally signed decimal integer, no spaces.
-_RATING_FIELD = r"^[+-]?[0-9]+$"
+# A rating field: an optionally signed decimal integer, no spaces.  ``\z`` is the very end, while
+# ``$`` would also match before a last line end.
+_RATING_FIELD = r"^[+-]?[0-9]+\z"
 # An edge-list line: two signed 64-bit integers separated by white space.
 _WS = r"[ \t\r\n\f\u000B]"
 
@@ -65,7 +66,7 @@ def parse_edge_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     parts = F.split(stripped, f"{_WS}+")
     src = F.element_at(parts, 1)
     dst = F.element_at(parts, 2)
-    number = r"^[+-]?[0-9]+$"
+    number = r"^[+-]?[0-9]+\z"
     ok = (
         (F.size(parts) == 2)
         & src.rlike(number)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from kestrel.operators import rooms as RM
 from kestrel.operators.prefix import chunk_span_for
+from kestrel.operators.rooms import SEED_SEQ
 from kestrel.session import fresh_dir
 from kestrel.streaming.tables import BatchLog, VersionedTable, run_to_end, table_stream
 
@@ -30,6 +31,11 @@ ALERTS = T.StructType([
     T.StructField("key", T.StringType()), T.StructField("value", T.StringType()),
     T.StructField("seq", T.LongType()), T.StructField("step", T.IntegerType()),
 ])
+RECORDS = T.StructType([
+    T.StructField("kind", T.StringType()), T.StructField("key", T.StringType()),
+    T.StructField("value", T.StringType()), T.StructField("seq", T.LongType()),
+])
+REACHED = T.StructType([T.StructField("kind", T.StringType()), T.StructField("seq", T.LongType())])
 COUNTS = T.StructType([T.StructField("room", T.StringType()), T.StructField("occupancy", T.LongType())])
 
 
@@ -49,69 +55,98 @@ def _next_students(students: DataFrame, moves: DataFrame) -> DataFrame:
     return both.groupBy("student").agg(F.max_by("room", "seq").alias("room"), F.max("seq").alias("seq"))
 
 
-def capacity_alerts_replay_stream(
+def capacity_alerts_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The alert job on live streams: each micro-batch is replayed by the batch operators
-    (JVM-side, hot rooms split into chunks within the batch), seeded with the students' rooms
-    and the rooms' status carried in versioned state tables; alerts are appended to the sink
-    as ``key = room, value = message`` records.  Returns the sink's records as ``(room, seq,
-    step, message)``; a later call with the same ``work_dir`` resumes after the last committed
-    micro-batch.  ``kestrel.streaming.stateful`` holds a keyed-state variant whose work per
-    batch is per touched key, but with a Python call per key."""
+    """The alert job on live streams, whose records may be split into micro-batches unevenly.
+
+    Records count in order of ``seq`` over both streams.  What both streams have reached is
+    settled: it is replayed on the carried state, and its alerts are appended to the sink.
+    Newer records of the stream that is ahead are held; their alerts, as far as known, are in a
+    table that each micro-batch replaces.  Returns both as ``(room, seq, step, message)``; a
+    later call with the same ``work_dir`` resumes after the last committed micro-batch.
+    """
     work = work_dir or fresh_dir(spark, "capacity_alerts_stream")
     students = VersionedTable(spark, f"{work}/students", STUDENTS)
     rooms = VersionedTable(spark, f"{work}/rooms", ROOMS)
+    held = VersionedTable(spark, f"{work}/held", RECORDS)
+    reached = VersionedTable(spark, f"{work}/reached", REACHED)
+    expected = VersionedTable(spark, f"{work}/expected", ALERTS)
     sink = BatchLog(spark, f"{work}/alerts", ALERTS)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        moves = batch.where(F.col("kind") == "move").select(
+    def replay(records: DataFrame, at: DataFrame, status: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The moves of ``records`` and every room's states after them, from the state given."""
+        moves = records.where(F.col("kind") == "move").select(
             "seq", F.col("key").alias("student"), F.col("value").alias("room")
         )
         caps = RM.parse_capacities(
-            batch.where(F.col("kind") == "capacity").select("seq", F.col("key").alias("room"), F.col("value").alias("capacity"))
+            records.where(F.col("kind") == "capacity").select("seq", F.col("key").alias("room"), F.col("value").alias("capacity"))
         )
-        span = chunk_span_for(batch, "seq")
-        prev_students = students.read(before=batch_id)
-        prev_rooms = rooms.read(before=batch_id)
-        changes = RM.current_room(moves, span, seed=prev_students.select("student", "room"))
-        timeline = RM.room_timeline(changes, caps, span, seed=prev_rooms).persist()
-        alerts = RM.capacity_alerts(timeline)
-        sink.write(alerts.select(F.col("room").alias("key"), F.col("message").alias("value"), "seq", "step"), batch_id)
+        span = chunk_span_for(records, "seq")
+        changes = RM.current_room(moves, span, seed=at.select("student", "room"))
+        return moves, RM.room_timeline(changes, caps, span, seed=status)
+
+    def published(timeline: DataFrame) -> DataFrame:
+        return RM.capacity_alerts(timeline).select(F.col("room").alias("key"), F.col("message").alias("value"), "seq", "step")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        records = held.read(before=batch_id).unionByName(batch).persist()
+        reached.write(
+            reached.read(before=batch_id).unionByName(batch.select("kind", "seq")).groupBy("kind").agg(F.max("seq").alias("seq")),
+            batch_id,
+        )
+        tops = {r["kind"]: r["seq"] for r in reached.read(before=batch_id + 1).collect()}
+        bound = min(tops.get(kind, SEED_SEQ) for kind in ("move", "capacity"))
+        prev_students, prev_rooms = students.read(before=batch_id), rooms.read(before=batch_id)
+        moves, timeline = replay(records.where(F.col("seq") <= bound), prev_students, prev_rooms)
+        timeline = timeline.persist()
+        sink.write(published(timeline), batch_id)
         last = timeline.groupBy("room").agg(
             F.max_by(F.struct("occupancy", "capacity"), F.struct("seq", "step")).alias("s")
         ).select("room", F.col("s.occupancy").alias("occupancy"), F.col("s.capacity").alias("capacity"))
-        untouched = prev_rooms.join(last.select("room"), "room", "left_anti")
-        rooms.write(untouched.unionByName(last), batch_id)
+        rooms.write(prev_rooms.join(last.select("room"), "room", "left_anti").unionByName(last), batch_id)
         students.write(_next_students(prev_students, moves), batch_id)
+        waiting = records.where(F.col("seq") > bound)
+        held.write(waiting, batch_id)
+        after = batch_id + 1
+        expected.write(published(replay(waiting, students.read(before=after), rooms.read(before=after))[1]), batch_id)
         timeline.unpersist()
-        batch.unpersist()
+        records.unpersist()
+        for table in (students, rooms, held, reached, expected):
+            table.forget(before=batch_id - 1)
 
     run_to_end(keyed_records(spark, data_dir, max_files_per_trigger), handle, f"{work}/checkpoint", "capacity_alerts")
-    return sink.read().select(F.col("key").alias("room"), "seq", "step", F.col("value").alias("message"))
+    return sink.read().unionByName(expected.read()).select(F.col("key").alias("room"), "seq", "step", F.col("value").alias("message"))
 
 
 def room_occupancy_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The current student count of every room, kept from the move stream: ``(room, occupancy)``."""
+    """The current student count of every room, kept from the move stream: ``(room, occupancy)``.
+
+    A micro-batch moves each of its students from their latest room so far to their latest room
+    now, by ``seq``, so moves may arrive in any order.
+    """
     work = work_dir or fresh_dir(spark, "room_occupancy_stream")
     students = VersionedTable(spark, f"{work}/students", STUDENTS)
-    counts = VersionedTable(spark, f"{work}/rooms", COUNTS)
+    counts = BatchLog(spark, f"{work}/changes", COUNTS)
     stream = table_stream(spark, data_dir, "student_moves", max_files_per_trigger).select("seq", "student", "room")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        prev_students = students.read(before=batch_id)
-        changes = RM.current_room(batch, chunk_span_for(batch, "seq"), seed=prev_students.select("student", "room"))
-        deltas = RM.occupancy_deltas(changes).groupBy("room").agg(F.sum("delta").alias("d"))
-        merged = counts.read(before=batch_id).join(deltas, "room", "full").select(
-            "room", (F.coalesce("occupancy", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("bigint").alias("occupancy")
+        before = students.read(before=batch_id)
+        students.write(_next_students(before, batch), batch_id)
+        now = students.read(before=batch_id + 1).join(batch.select("student").distinct(), "student", "left_semi")
+        left = before.select("student", F.col("room").alias("old"))
+        deltas = F.array(
+            F.struct(F.col("old").alias("room"), F.lit(-1).cast("long").alias("occupancy")),
+            F.struct(F.col("room").alias("room"), F.lit(1).cast("long").alias("occupancy")),
         )
-        counts.write(merged, batch_id)
-        students.write(_next_students(prev_students, batch), batch_id)
+        moved = now.join(left, "student", "left").select(F.inline(deltas)).where(F.col("room").isNotNull())
+        named = batch.select("room", F.lit(0).cast("long").alias("occupancy"))
+        counts.write(moved.unionByName(named).groupBy("room").agg(F.sum("occupancy").alias("occupancy")), batch_id)
         batch.unpersist()
+        students.forget(before=batch_id - 1)
 
     run_to_end(stream, handle, f"{work}/checkpoint", "room_occupancy")
-    return counts.read()
+    return counts.read().groupBy("room").agg(F.sum("occupancy").alias("occupancy"))

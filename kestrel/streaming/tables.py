@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from kestrel.session import remove_path
+
 _PREFIX = "v="
 
 
@@ -37,6 +39,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.written: set[int] = set()
 
     def _complete_versions(self) -> list[int]:
         fs, jpath = _fs(self.spark, self.path)
@@ -62,6 +65,13 @@ class VersionedTable:
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
             f"{self.path}/{_PREFIX}{version}"
         )
+        self.written.add(version)
+
+    def forget(self, before: int) -> None:
+        """Delete the versions under ``before`` that this run wrote: no replay needs them."""
+        for version in sorted(v for v in self.written if v < before):
+            remove_path(self.spark, f"{self.path}/{_PREFIX}{version}")
+            self.written.remove(version)
 
 
 class BatchLog:

@@ -72,6 +72,7 @@ CASES = [
     (P.excess_transitions, P.EXCESS_TRANSITIONS_SQL),
     (P.moves_with_capacity, P.MOVES_WITH_CAPACITY_SQL),
     (P.capacity_alerts, P.CAPACITY_ALERTS_SQL),
+    (P.over_capacity_episodes, P.OVER_CAPACITY_EPISODES_SQL),
     (P.room_final_status, P.ROOM_FINAL_STATUS_SQL),
     (P.rooms_over_capacity_now, P.ROOMS_OVER_CAPACITY_NOW_SQL),
     (P.alert_counts_per_room, P.ALERT_COUNTS_PER_ROOM_SQL),

@@ -12,7 +12,6 @@ from kestrel.streaming import graph as SG
 from kestrel.streaming import history as SH
 from kestrel.streaming import keyed as SK
 from kestrel.streaming import rooms as SR
-from kestrel.streaming import stateful as ST
 from tests.conftest import folder_path
 from tests.oracle import check_against_sql
 
@@ -72,13 +71,9 @@ CASES = [
      rooms.STUDENT_LATEST_ROOM_SQL),
     (SK.room_capacity_stream, ["room_capacities"], {"room_capacities": "seq"}, "room_capacities", "seq",
      rooms.ROOM_LATEST_CAPACITY_SQL),
-    (ST.room_occupancy_stream, ["student_moves"], {"student_moves": "seq"}, "student_moves", "seq",
-     rooms.ROOM_OCCUPANCY_NOW_SQL),
     (SR.room_occupancy_stream, ["student_moves"], {"student_moves": "seq"}, "student_moves", "seq",
      rooms.ROOM_OCCUPANCY_NOW_SQL),
-    (SR.capacity_alerts_replay_stream, ["student_moves", "room_capacities"],
-     {"student_moves": "seq", "room_capacities": "seq"}, "student_moves", "seq", rooms.CAPACITY_ALERTS_SQL),
-    (ST.capacity_alerts_stream, ["student_moves", "room_capacities"],
+    (SR.capacity_alerts_stream, ["student_moves", "room_capacities"],
      {"student_moves": "seq", "room_capacities": "seq"}, "student_moves", "seq", rooms.CAPACITY_ALERTS_SQL),
     (SH.pair_operations_stream, ["op_events"], {"op_events": "ts_us"}, "op_events", "ts_us", audit.PAIR_OPERATIONS_SQL),
     (SG.connected_components_stream, ["edge_lines"], {"edge_lines": "line_id"}, "edge_lines", "line_id",
@@ -96,7 +91,7 @@ def test_stream_split_and_restart(spark, data_root, tmp_dir, case, folder):
     check_against_sql(result, d, sql)
 
 
-@pytest.mark.parametrize("job", [SR.capacity_alerts_replay_stream, ST.capacity_alerts_stream])
+@pytest.mark.parametrize("job", [SR.capacity_alerts_stream])
 def test_stream_on_table_file(spark, sf_small, tmp_dir, job):
     """Over the table file itself: one micro-batch, same answer as the batch job."""
     check_against_sql(job(spark, sf_small, work_dir=f"{tmp_dir}/w"), sf_small, rooms.CAPACITY_ALERTS_SQL)
@@ -106,7 +101,7 @@ def test_replayed_batch_is_idempotent(spark, data_root, tmp_dir):
     """A second run over the same input with the same work folder adds nothing."""
     d = f"{data_root}/sf0.001"
     work = f"{tmp_dir}/w"
-    for job in (SR.capacity_alerts_replay_stream, ST.capacity_alerts_stream):
+    for job in (SR.capacity_alerts_stream, SR.room_occupancy_stream):
         work = f"{tmp_dir}/{job.__module__}"
         first = sorted(job(spark, d, work_dir=work).collect())
         second = sorted(job(spark, d, work_dir=work).collect())
@@ -145,6 +140,30 @@ def test_pairing_with_responses_first(spark, data_root, tmp_dir):
         part = f"{folder}/part-{i:05d}.parquet"
         pq.write_table(table.slice(i * step, step), part)
         os.utime(part, (1_000_000 + i, 1_000_000 + i))
-    for job in (SH.pair_operations_stream, SH.pair_operations_stateful):
-        got = job(spark, f"{tmp_dir}/src", work_dir=f"{tmp_dir}/w-{job.__name__}", max_files_per_trigger=1)
-        check_against_sql(got, d, audit.PAIR_OPERATIONS_SQL)
+    got = SH.pair_operations_stream(spark, f"{tmp_dir}/src", work_dir=f"{tmp_dir}/w", max_files_per_trigger=1)
+    check_against_sql(got, d, audit.PAIR_OPERATIONS_SQL)
+
+
+def split_evenly(source, target, parts, descending=False):
+    """The table in ``parts`` files that a stream reads one by one, in order of ``seq``."""
+    os.makedirs(target)
+    table = pq.read_table(source).sort_by([("seq", "descending" if descending else "ascending")])
+    step = table.num_rows // parts + 1
+    for i in range(parts):
+        pq.write_table(table.slice(i * step, step), part := f"{target}/part-{i:05d}.parquet")
+        os.utime(part, (1_000_000 + i, 1_000_000 + i))
+
+
+def test_alerts_with_unevenly_split_streams(spark, sf_small, tmp_dir):
+    """Moves come in five files and capacities in one, so the second stream is ahead."""
+    for table, parts in (("student_moves", 5), ("room_capacities", 1)):
+        split_evenly(f"{sf_small}/{table}.parquet", f"{tmp_dir}/src/{table}.parquet", parts)
+    got = SR.capacity_alerts_stream(spark, f"{tmp_dir}/src", work_dir=f"{tmp_dir}/w", max_files_per_trigger=1)
+    check_against_sql(got, sf_small, rooms.CAPACITY_ALERTS_SQL)
+
+
+def test_occupancy_with_latest_moves_first(spark, sf_small, tmp_dir):
+    split_evenly(f"{sf_small}/student_moves.parquet", f"{tmp_dir}/src/student_moves.parquet", 3, descending=True)
+    got = SR.room_occupancy_stream(spark, f"{tmp_dir}/src", work_dir=f"{tmp_dir}/w", max_files_per_trigger=1)
+    check_against_sql(got, sf_small, rooms.ROOM_OCCUPANCY_NOW_SQL)
+    assert len(os.listdir(f"{tmp_dir}/w/students")) <= 3
