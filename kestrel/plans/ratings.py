@@ -6,6 +6,8 @@ jobs return; tests compare each job with them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from kestrel.session import fresh_dir
 from kestrel.sources import sinks
 from kestrel.sources.tables import read_table
 from kestrel.sources.text import parse_rating_lines as parse_lines
+from kestrel.sources.text import scan_lines
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +128,31 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rating_prediction(_parsed(spark, data_dir))
 
 
+def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten movies of ``taste_lines`` for each user to watch next, learned from all ratings; copies of a line are one movie."""
+    lines = read_table(spark, data_dir, "taste_lines").groupBy("line").agg(F.min("line_id").alias("line_id"))
+    return R.recommendations(parse_lines(lines))
+
+
+def reports_from_text(spark: SparkSession, text_dir: str, out_dir: str) -> DataFrame:
+    """The four movie reports over the text files in ``text_dir``: ``(report, line)``.
+
+    Each report is written as text in a folder of its own under ``out_dir``, replacing earlier
+    output.  A title on two different lines, or a rating that is no integer, fails the job.
+    """
+    lines = scan_lines(spark, text_dir).select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
+    movies = parse_lines(R.distinct_movie_lines(lines)).select("title", "ratings")
+    parsed = parse_lines(lines)
+    raters = R.top_raters(parsed).select("title", F.array_join(F.col("user_ids").cast("array<string>"), ",").alias("users"))
+    sinks.sink_delimited(raters, f"{out_dir}/top_raters")
+    sinks.sink_single_sorted(R.total_ratings(parsed), f"{out_dir}/total_ratings", ["n"])
+    sinks.sink_single_sorted(R.ratings_per_user(parsed), f"{out_dir}/ratings_per_user", ["user_id"])
+    sinks.sink_delimited(R.movie_similarity(movies), f"{out_dir}/movie_similarity")
+    names = ("top_raters", "total_ratings", "ratings_per_user", "movie_similarity")
+    written = [scan_lines(spark, f"{out_dir}/{name}").select(F.lit(name).alias("report"), F.col("value").alias("line")) for name in names]
+    return reduce(DataFrame.unionByName, written)
+
+
 def approx_distinct_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct comma tokens."""
     return TK.approx_distinct(TK.tokenize(_lines(spark, data_dir)))

@@ -178,6 +178,11 @@ SELECT room, CAST(count(*) FILTER (WHERE message <> 'OK') AS BIGINT) AS n_over,
 FROM ({CAPACITY_ALERTS_SQL}) GROUP BY room
 """
 
+LATEST_ALERTS_SQL = f"""
+SELECT room, arg_max(message, 2 * seq + step) AS message, CAST(count(*) AS BIGINT) AS n_alerts
+FROM ({CAPACITY_ALERTS_SQL}) GROUP BY room
+"""
+
 ROOM_PEAK_OCCUPANCY_SQL = f"""
 WITH o AS ({ROOM_OCCUPANCY_CHANGES_SQL}), p AS (SELECT room, max(occupancy) AS peak FROM o GROUP BY room)
 SELECT p.room, p.peak, min(o.seq) AS first_seq FROM p JOIN o ON o.room = p.room AND o.occupancy = p.peak

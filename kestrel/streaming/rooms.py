@@ -17,8 +17,10 @@ from pyspark.sql import types as T
 from kestrel.operators import rooms as RM
 from kestrel.operators.prefix import chunk_span_for
 from kestrel.operators.rooms import SEED_SEQ
+from kestrel.plans.rooms import capacity_alerts
 from kestrel.session import fresh_dir
-from kestrel.streaming.tables import BatchLog, VersionedTable, run_to_end, table_stream
+from kestrel.sources.keyed_stream import stream_source_keyed
+from kestrel.streaming.tables import BatchLog, VersionedTable, path_exists, run_to_end, run_updates, table_stream
 
 STUDENTS = T.StructType([
     T.StructField("student", T.StringType()), T.StructField("room", T.StringType()), T.StructField("seq", T.LongType()),
@@ -37,6 +39,9 @@ RECORDS = T.StructType([
 ])
 REACHED = T.StructType([T.StructField("kind", T.StringType()), T.StructField("seq", T.LongType())])
 COUNTS = T.StructType([T.StructField("room", T.StringType()), T.StructField("occupancy", T.LongType())])
+LATEST = T.StructType([
+    T.StructField("room", T.StringType()), T.StructField("message", T.StringType()), T.StructField("n_alerts", T.LongType()),
+])
 
 
 def keyed_records(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -119,6 +124,39 @@ def capacity_alerts_stream(
     return sink.read().unionByName(expected.read()).select(F.col("key").alias("room"), "seq", "step", F.col("value").alias("message"))
 
 
+def follow_alerts(spark: SparkSession, published: str, work_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every room's latest alert and how many it has had, from the keyed records in folder
+    ``published``: ``(room, message, n_alerts)``.
+
+    A streaming aggregation keeps both per room; a later call with the same ``work_dir`` reads
+    only new records.  A room's count grows with each of its records, so the row with the
+    highest count is the latest.
+    """
+    log = BatchLog(spark, f"{work_dir}/changes", LATEST)
+    options = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
+    records = stream_source_keyed(spark, "parquet", options, path=published)
+    latest = records.groupBy(F.col("key").alias("room")).agg(
+        F.max_by("value", "seq").alias("message"), F.count("*").alias("n_alerts")
+    )
+    run_updates(spark, latest, log, f"{work_dir}/checkpoint")
+    return log.read().groupBy("room").agg(F.max_by("message", "n_alerts").alias("message"), F.max("n_alerts").alias("n_alerts"))
+
+
+def latest_alerts_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The alerts of both logs published as keyed records, and a table of each room's latest
+    kept by a second job that reads only those: ``(room, message, n_alerts)``."""
+    work = work_dir or fresh_dir(spark, "latest_alerts_stream")
+    published = f"{work}/published"
+    if not path_exists(spark, f"{published}/_SUCCESS"):
+        # A change has steps 0 and 1, so this number orders the records like (seq, step).
+        order = (F.col("seq") * 2 + F.col("step")).alias("seq")
+        alerts = capacity_alerts(spark, data_dir).select(F.col("room").alias("key"), F.col("message").alias("value"), order)
+        alerts.repartitionByRange("seq").sortWithinPartitions("seq").write.mode("overwrite").parquet(published)
+    return follow_alerts(spark, published, f"{work}/latest", max_files_per_trigger)
+
+
 def room_occupancy_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -220,3 +220,45 @@ def test_sampled_similarity_is_unbiased_on_average(spark, sf_small):
         for s in range(6)
     ]
     assert abs(sum(estimates) / len(estimates) - exact) <= 0.1 * exact
+
+
+def test_reports_from_text_files(spark, tmp_dir):
+    spark.createDataFrame([(s,) for s in [*SAMPLE, "Nobody saw this,,"]], "line string").repartition(3).write.text(f"{tmp_dir}/in")
+    for _ in range(2):
+        rows = [tuple(r) for r in P.reports_from_text(spark, f"{tmp_dir}/in", f"{tmp_dir}/out").collect()]
+    assert ("top_raters", "Apocalypto,2,5") in rows and ("top_raters", "Nobody saw this,") in rows
+    assert ("total_ratings", "13") in rows and ("ratings_per_user", "3,3") in rows
+    assert ("movie_similarity", "Apocalypto,Apollo 13,1") in rows and ("movie_similarity", "Apollo 13,Nobody saw this,0") in rows
+    assert len(rows) == 4 + 1 + 6 + 6
+
+
+def test_prediction_takes_large_line_ids(spark):
+    lines = [(2**40 + i * 2**33, s) for i, s in enumerate(SAMPLE)]
+    wide = parse_rating_lines(spark.createDataFrame(lines, "line_id long, line string"))
+    numbers = [r.item for r in R.movie_numbers(wide).collect()]
+    assert sorted(numbers) == [0, 1, 2]
+    assert R.rating_prediction(wide, rank=2, iterations=2).count() == 5
+
+
+def test_recommendations_are_unrated_and_complete(spark):
+    wide = parse_rating_lines(lines_df(spark, ["A,5,,", "B,,1,", "C", "D,2,4,"]))
+    got = {}
+    for r in R.recommendations(wide, n=3, rank=2, iterations=2).orderBy("user_id", "rank").collect():
+        got.setdefault(r.user_id, []).append((r.rank, r.title))
+    assert {u: {t for _, t in rows} for u, rows in got.items()} == {1: {"B", "C"}, 2: {"A", "C"}, 3: {"A", "B", "D"}}
+    assert all([k for k, _ in rows] == list(range(1, len(rows) + 1)) for rows in got.values())
+    assert [t for _, t in got[3]] == ["A", "D", "B"], "a user without ratings gets the best-rated movies"
+    assert R.recommendations(wide.limit(0)).count() == 0
+
+
+def test_recommendations_find_liked_movies(spark, data_root):
+    """With a tenth of the ratings blanked out, those among the recommendations are high ones."""
+    d = f"{data_root}/sf0.01"
+    lines = spark.read.parquet(f"{d}/taste_lines.parquet").groupBy("line").agg(F.min("line_id").alias("line_id"))
+    wide = parse_rating_lines(lines)
+    known = wide.withColumn(
+        "ratings", F.transform("ratings", lambda x, i: F.when(F.pmod(F.xxhash64("line_id", i), F.lit(10)) > 0, x))
+    )
+    cells = R.unpivot_ratings(wide, keep_missing=False)
+    found = R.recommendations(known).select("line_id", "user_id").join(cells, ["line_id", "user_id"]).agg(F.avg("rating")).first()[0]
+    assert found >= cells.agg(F.avg("rating")).first()[0] + 1

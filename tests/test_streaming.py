@@ -167,3 +167,16 @@ def test_occupancy_with_latest_moves_first(spark, sf_small, tmp_dir):
     got = SR.room_occupancy_stream(spark, f"{tmp_dir}/src", work_dir=f"{tmp_dir}/w", max_files_per_trigger=1)
     check_against_sql(got, sf_small, rooms.ROOM_OCCUPANCY_NOW_SQL)
     assert len(os.listdir(f"{tmp_dir}/w/students")) <= 3
+
+
+def test_latest_alerts_over_batches_and_restarts(spark, sf_small, tmp_dir):
+    check_against_sql(SR.latest_alerts_stream(spark, sf_small, work_dir=f"{tmp_dir}/whole"), sf_small, rooms.LATEST_ALERTS_SQL)
+    records = pq.read_table(f"{tmp_dir}/whole/published").sort_by("seq")
+    step = records.num_rows // 5 + 1
+    os.makedirs(f"{tmp_dir}/parts")
+    for i in range(5):
+        pq.write_table(records.slice(i * step, step), part := f"{tmp_dir}/parts/part-{i}.parquet")
+        os.utime(part, (1_000_000 + i, 1_000_000 + i))
+        if i in (2, 4):
+            got = SR.follow_alerts(spark, f"{tmp_dir}/parts", f"{tmp_dir}/w", max_files_per_trigger=1)
+    check_against_sql(got, sf_small, rooms.LATEST_ALERTS_SQL)
