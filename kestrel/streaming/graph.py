@@ -39,6 +39,7 @@ def connected_components_stream(
         kept = current.join(relabelled.select("vertex"), "vertex", "left_anti")
         labels.write(kept.unionByName(relabelled), batch_id)
         edges.unpersist()
+        labels.forget(before=batch_id - 1)
 
     run_to_end(stream, handle, f"{work}/checkpoint", "connected_components")
     return labels.read()
