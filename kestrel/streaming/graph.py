@@ -2,8 +2,9 @@
 
 State is the labeling ``(vertex, component)``.  A micro-batch touches the components of its
 endpoints only: those components' vertices, linked to their labels, plus the batch's edges
-are relabelled by the batch algorithm, and the new labels replace the old ones.  A merge thus
-relabels every vertex of the merged components; unrelated components are not recomputed.
+are relabelled by the batch algorithm, and labels that changed are added to the state.
+Components only grow, so a vertex's label, the smallest vertex it is linked to, only falls:
+its smallest label so far is the current one.
 """
 
 from __future__ import annotations
@@ -15,31 +16,34 @@ from pyspark.sql import types as T
 from kestrel.operators.graph import connected_components
 from kestrel.session import fresh_dir
 from kestrel.sources.text import parse_edge_lines
-from kestrel.streaming.tables import VersionedTable, run_to_end, table_stream
+from kestrel.streaming.tables import ChangeLog, run_to_end, table_stream
 
 LABELS = T.StructType([T.StructField("vertex", T.LongType()), T.StructField("component", T.LongType())])
 
 
+def _lowest(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("vertex").agg(F.min("component").alias("component"))
+
+
 def connected_components_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The labeling maintained from the streamed ``edge_lines``: ``(vertex, component)``."""
     work = work_dir or fresh_dir(spark, "connected_components_stream")
-    labels = VersionedTable(spark, f"{work}/labels", LABELS)
+    labels = ChangeLog(spark, f"{work}/labels", LABELS, _lowest)
     stream = table_stream(spark, data_dir, "edge_lines", max_files_per_trigger).select("line_id", "line")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         edges = parse_edge_lines(batch).select("src", "dst").persist()
-        current = labels.read(before=batch_id)
+        current = labels.read(before=batch_id).persist()
         ends = edges.select(F.col("src").alias("vertex")).unionByName(edges.select(F.col("dst").alias("vertex"))).distinct()
         touched = current.join(ends, "vertex", "left_semi").select("component").distinct()
         members = current.join(touched, "component", "left_semi")
         graph = edges.unionByName(members.select(F.col("vertex").alias("src"), F.col("component").alias("dst")))
         relabelled = connected_components(graph)
-        kept = current.join(relabelled.select("vertex"), "vertex", "left_anti")
-        labels.write(kept.unionByName(relabelled), batch_id)
+        labels.write(relabelled.join(current, ["vertex", "component"], "left_anti"), batch_id)
+        current.unpersist()
         edges.unpersist()
-        labels.forget(before=batch_id - 1)
 
     run_to_end(stream, handle, f"{work}/checkpoint", "connected_components")
     return labels.read()

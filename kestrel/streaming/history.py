@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.session import fresh_dir
-from kestrel.streaming.tables import BatchLog, run_updates, table_stream
+from kestrel.streaming.tables import ChangeLog, run_updates, table_stream
+
 
 def _pair_state(events: DataFrame) -> DataFrame:
     """Per operation: the invocation's fields and the response's time and value."""
@@ -27,6 +28,10 @@ def _pair_state(events: DataFrame) -> DataFrame:
     )
 
 
+def _merge_states(states: DataFrame) -> DataFrame:
+    return states.groupBy("thread_id", "op_seq").agg(F.max("i").alias("i"), F.max("r").alias("r"))
+
+
 _STATE = T.StructType([
     T.StructField("thread_id", T.LongType()), T.StructField("op_seq", T.LongType()),
     T.StructField("i", T.StructType([
@@ -48,10 +53,9 @@ def pair_operations_stream(
         F.when(F.col("phase") == "response", F.col("seq") - 1).otherwise(F.col("seq")).alias("op_seq"),
         "ts_us", "phase", "op", "key", "value",
     )
-    log = BatchLog(spark, f"{work}/changes", _STATE)
+    log = ChangeLog(spark, f"{work}/changes", _STATE, _merge_states)
     run_updates(spark, _pair_state(events), log, f"{work}/checkpoint")
-    merged = log.read().groupBy("thread_id", "op_seq").agg(F.max("i").alias("i"), F.max("r").alias("r"))
-    ops = merged.where(F.col("i").isNotNull())
+    ops = log.read().where(F.col("i").isNotNull())
     value = F.when(F.col("i.op") == "read", F.col("r.value")).otherwise(F.col("i.value"))
     return ops.select(
         "thread_id", F.col("op_seq").alias("seq"), F.col("i.op").alias("op"), F.col("i.key").alias("key"),

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from kestrel.operators import keyed as K
 from kestrel.operators.rooms import parse_capacities
 from kestrel.session import fresh_dir
-from kestrel.streaming.tables import BatchLog, run_updates, table_stream
+from kestrel.streaming.tables import ChangeLog, run_updates, table_stream
 
 
 def _latest_per_key(df: DataFrame, key: str, order: str, values: list[str]) -> DataFrame:
@@ -42,9 +42,12 @@ def upsert_latest_stream(
     The table is the log read back with the latest row per key, so a micro-batch costs what
     it changes, not the size of the table.
     """
-    log = BatchLog(spark, f"{work_dir}/changes", schema)
-    run_updates(spark, _latest_per_key(stream, key, order, values), log, f"{work_dir}/checkpoint")
-    return _latest_per_key(log.read(), key, order, values)
+    def latest(rows: DataFrame) -> DataFrame:
+        return _latest_per_key(rows, key, order, values)
+
+    log = ChangeLog(spark, f"{work_dir}/changes", schema, latest)
+    run_updates(spark, latest(stream), log, f"{work_dir}/checkpoint")
+    return log.read()
 
 
 def kv_snapshot_stream(
@@ -111,9 +114,9 @@ def kv_backup_stream(
     appended to a change log and the table is derived from the latest summary per key.
     """
     work = work_dir or fresh_dir(spark, "kv_backup_stream")
-    log = BatchLog(spark, f"{work}/changes", _PARTIAL_SCHEMA)
+    log = ChangeLog(spark, f"{work}/changes", _PARTIAL_SCHEMA, K.merge_backup_partials)
     stream = table_stream(spark, data_dir, "kv_updates", max_files_per_trigger).select(
         "arrival", "kind", "key", "value", "version"
     )
     run_updates(spark, K.backup_partials(stream), log, f"{work}/checkpoint")
-    return K.backup_from_partials(K.merge_backup_partials(log.read()))
+    return K.backup_from_partials(log.read())

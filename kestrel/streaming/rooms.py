@@ -20,7 +20,7 @@ from kestrel.operators.rooms import SEED_SEQ
 from kestrel.plans.rooms import capacity_alerts
 from kestrel.session import fresh_dir
 from kestrel.sources.keyed_stream import stream_source_keyed
-from kestrel.streaming.tables import BatchLog, VersionedTable, path_exists, run_to_end, run_updates, table_stream
+from kestrel.streaming.tables import BatchLog, ChangeLog, VersionedTable, path_exists, run_to_end, run_updates, table_stream
 
 STUDENTS = T.StructType([
     T.StructField("student", T.StringType()), T.StructField("room", T.StringType()), T.StructField("seq", T.LongType()),
@@ -55,9 +55,16 @@ def keyed_records(spark: SparkSession, data_dir: str, max_files_per_trigger: int
     return moves.unionByName(caps)
 
 
-def _next_students(students: DataFrame, moves: DataFrame) -> DataFrame:
-    both = students.unionByName(moves.select("student", "room", "seq"))
-    return both.groupBy("student").agg(F.max_by("room", "seq").alias("room"), F.max("seq").alias("seq"))
+def _latest_rooms(moves: DataFrame) -> DataFrame:
+    return moves.groupBy("student").agg(F.max_by("room", "seq").alias("room"), F.max("seq").alias("seq"))
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("room").agg(F.sum("occupancy").alias("occupancy"))
+
+
+def _latest_alerts(alerts: DataFrame) -> DataFrame:
+    return alerts.groupBy("room").agg(F.max_by("message", "n_alerts").alias("message"), F.max("n_alerts").alias("n_alerts"))
 
 
 def capacity_alerts_stream(
@@ -72,7 +79,7 @@ def capacity_alerts_stream(
     later call with the same ``work_dir`` resumes after the last committed micro-batch.
     """
     work = work_dir or fresh_dir(spark, "capacity_alerts_stream")
-    students = VersionedTable(spark, f"{work}/students", STUDENTS)
+    students = ChangeLog(spark, f"{work}/students", STUDENTS, _latest_rooms)
     rooms = VersionedTable(spark, f"{work}/rooms", ROOMS)
     held = VersionedTable(spark, f"{work}/held", RECORDS)
     reached = VersionedTable(spark, f"{work}/reached", REACHED)
@@ -110,14 +117,14 @@ def capacity_alerts_stream(
             F.max_by(F.struct("occupancy", "capacity"), F.struct("seq", "step")).alias("s")
         ).select("room", F.col("s.occupancy").alias("occupancy"), F.col("s.capacity").alias("capacity"))
         rooms.write(prev_rooms.join(last.select("room"), "room", "left_anti").unionByName(last), batch_id)
-        students.write(_next_students(prev_students, moves), batch_id)
+        students.write(_latest_rooms(moves), batch_id)
         waiting = records.where(F.col("seq") > bound)
         held.write(waiting, batch_id)
         after = batch_id + 1
         expected.write(published(replay(waiting, students.read(before=after), rooms.read(before=after))[1]), batch_id)
         timeline.unpersist()
         records.unpersist()
-        for table in (students, rooms, held, reached, expected):
+        for table in (rooms, held, reached, expected):
             table.forget(before=batch_id - 1)
 
     run_to_end(keyed_records(spark, data_dir, max_files_per_trigger), handle, f"{work}/checkpoint", "capacity_alerts")
@@ -132,14 +139,14 @@ def follow_alerts(spark: SparkSession, published: str, work_dir: str, max_files_
     only new records.  A room's count grows with each of its records, so the row with the
     highest count is the latest.
     """
-    log = BatchLog(spark, f"{work_dir}/changes", LATEST)
+    log = ChangeLog(spark, f"{work_dir}/changes", LATEST, _latest_alerts)
     options = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
     records = stream_source_keyed(spark, "parquet", options, path=published)
     latest = records.groupBy(F.col("key").alias("room")).agg(
         F.max_by("value", "seq").alias("message"), F.count("*").alias("n_alerts")
     )
     run_updates(spark, latest, log, f"{work_dir}/checkpoint")
-    return log.read().groupBy("room").agg(F.max_by("message", "n_alerts").alias("message"), F.max("n_alerts").alias("n_alerts"))
+    return log.read()
 
 
 def latest_alerts_stream(
@@ -166,14 +173,14 @@ def room_occupancy_stream(
     now, by ``seq``, so moves may arrive in any order.
     """
     work = work_dir or fresh_dir(spark, "room_occupancy_stream")
-    students = VersionedTable(spark, f"{work}/students", STUDENTS)
-    counts = BatchLog(spark, f"{work}/changes", COUNTS)
+    students = ChangeLog(spark, f"{work}/students", STUDENTS, _latest_rooms)
+    counts = ChangeLog(spark, f"{work}/changes", COUNTS, _added_up)
     stream = table_stream(spark, data_dir, "student_moves", max_files_per_trigger).select("seq", "student", "room")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         before = students.read(before=batch_id)
-        students.write(_next_students(before, batch), batch_id)
+        students.write(_latest_rooms(batch), batch_id)
         now = students.read(before=batch_id + 1).join(batch.select("student").distinct(), "student", "left_semi")
         left = before.select("student", F.col("room").alias("old"))
         deltas = F.array(
@@ -182,9 +189,8 @@ def room_occupancy_stream(
         )
         moved = now.join(left, "student", "left").select(F.inline(deltas)).where(F.col("room").isNotNull())
         named = batch.select("room", F.lit(0).cast("long").alias("occupancy"))
-        counts.write(moved.unionByName(named).groupBy("room").agg(F.sum("occupancy").alias("occupancy")), batch_id)
+        counts.write(_added_up(moved.unionByName(named)), batch_id)
         batch.unpersist()
-        students.forget(before=batch_id - 1)
 
     run_to_end(stream, handle, f"{work}/checkpoint", "room_occupancy")
-    return counts.read().groupBy("room").agg(F.sum("occupancy").alias("occupancy"))
+    return counts.read()

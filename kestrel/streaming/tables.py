@@ -8,12 +8,17 @@ rows) rewrites the same version: exactly-once state and output without a transac
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kestrel.session import remove_path
 
 _PREFIX = "v="
+#: Micro-batches between two merges of a change log.
+COMPACT_EVERY = 16
 
 
 def _fs(spark: SparkSession, path: str):
@@ -54,12 +59,16 @@ class VersionedTable:
                     out.append(int(name[len(_PREFIX):]))
         return sorted(out)
 
+    def newest(self, before: int | None = None) -> int | None:
+        """The newest complete version below ``before`` (of all when None), or None."""
+        return max((v for v in self._complete_versions() if before is None or v < before), default=None)
+
     def read(self, before: int | None = None) -> DataFrame:
-        """The newest complete version below ``before`` (all versions when None); empty if none."""
-        versions = [v for v in self._complete_versions() if before is None or v < before]
-        if not versions:
+        """The rows of the newest complete version below ``before``; empty if there is none."""
+        version = self.newest(before)
+        if version is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{_PREFIX}{versions[-1]}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{_PREFIX}{version}")
 
     def write(self, df: DataFrame, version: int) -> None:
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
@@ -81,19 +90,56 @@ class BatchLog:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.written: set[int] = set()
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
             f"{self.path}/batch={batch_id}"
         )
+        self.written.add(batch_id)
 
-    def write_frame(self, df: DataFrame, batch_id: int) -> None:
-        self.write(df, batch_id)
-
-    def read(self) -> DataFrame:
+    def read(self, first: int = 0, before: int | None = None) -> DataFrame:
+        """The rows of the micro-batches from ``first`` on and below ``before``."""
         if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*[f.name for f in self.schema.fields])
+        rows = self.spark.read.schema(self.schema).parquet(self.path).where(F.col("batch") >= first)
+        if before is not None:
+            rows = rows.where(F.col("batch") < before)
+        return rows.select(*[f.name for f in self.schema.fields])
+
+
+class ChangeLog:
+    """A table kept as the changes of each micro-batch and merged when read.
+
+    ``merge`` folds rows of the schema into one per key; it must give the same for any grouping
+    of the changes.  A micro-batch writes what it changes.  Every ``COMPACT_EVERY`` micro-batches
+    all earlier changes are merged into a base, so reading does not slow down with time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]):
+        self.changes = BatchLog(spark, path, schema)
+        self.bases = VersionedTable(spark, f"{path.rstrip('/')}_merged", schema)
+        self.merge = merge
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table after all micro-batches below ``before`` (all when None)."""
+        newest = self.bases.newest(None if before is None else before + 1)
+        changes = self.changes.read(newest or 0, before)
+        return self.merge(changes if newest is None else self.bases.read(newest + 1).unionByName(changes))
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Add the changes of a micro-batch; base ``b`` holds all micro-batches below ``b``."""
+        if batch_id and batch_id % COMPACT_EVERY == 0 and self.bases.newest(batch_id + 1) != batch_id:
+            self.bases.write(self.read(before=batch_id), batch_id)
+            self._forget(before=batch_id - COMPACT_EVERY)
+        self.changes.write(df, batch_id)
+
+    def _forget(self, before: int) -> None:
+        """Delete what this run wrote and the last two bases replace."""
+        self.bases.forget(before)
+        for batch_id in sorted(b for b in self.changes.written if b < before):
+            remove_path(self.changes.spark, f"{self.changes.path}/batch={batch_id}")
+            self.changes.written.remove(batch_id)
 
 
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -120,7 +166,7 @@ def run_stateful(spark: SparkSession, start):
         raise RuntimeError(f"stream failed: {query.exception()}")
 
 
-def run_updates(spark: SparkSession, updates: DataFrame, log: "BatchLog", checkpoint: str) -> None:
+def run_updates(spark: SparkSession, updates: DataFrame, log: ChangeLog, checkpoint: str) -> None:
     """Run an update-mode stateful query to the end of the available input, appending each
     micro-batch's changed rows to ``log`` (rewritten, not duplicated, when a batch replays)."""
     run_stateful(

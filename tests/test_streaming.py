@@ -6,16 +6,38 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.plans import audit, graph, keyed, rooms
 from kestrel.streaming import graph as SG
 from kestrel.streaming import history as SH
 from kestrel.streaming import keyed as SK
 from kestrel.streaming import rooms as SR
+from kestrel.streaming import tables
 from tests.conftest import folder_path
 from tests.oracle import check_against_sql
 
 
+@pytest.fixture(autouse=True)
+def frequent_merges(monkeypatch):
+    """Change logs are merged after two micro-batches, as the tests have few."""
+    monkeypatch.setattr(tables, "COMPACT_EVERY", 2)
+
+
+def test_change_log_is_merged_and_replayed(spark, tmp_dir):
+    """A small change to a large table writes few rows; old changes go, and a replay changes nothing."""
+    schema = spark.range(0).selectExpr("id", "id AS n").schema
+    log = tables.ChangeLog(spark, f"{tmp_dir}/t", schema, lambda rows: rows.groupBy("id").agg(F.max("n").alias("n")))
+    log.write(spark.range(10_000).selectExpr("id", "0L AS n"), 0)
+    for batch in range(1, 9):
+        for _ in range(2):
+            log.write(spark.range(3).selectExpr("id", f"{batch}L AS n"), batch)
+            assert log.changes.read(first=batch).count() == 3
+        assert log.read().where(f"n = {batch}").count() == 3 and log.read().count() == 10_000
+        assert log.read(before=batch).where(f"n = {batch}").count() == 0
+    assert len(os.listdir(f"{tmp_dir}/t")) <= 4 and len(os.listdir(f"{tmp_dir}/t_merged")) <= 3
+
+
 def split_table(data_dir, name, out_dir, order_col, bounds):
     """Write table ``name`` as part files cut at ``bounds`` of ``order_col``, oldest first."""
     table = pq.read_table(f"{data_dir}/{name}.parquet").sort_by(order_col)
@@ -100,9 +122,8 @@ def test_stream_on_table_file(spark, sf_small, tmp_dir, job):
 def test_replayed_batch_is_idempotent(spark, data_root, tmp_dir):
     """A second run over the same input with the same work folder adds nothing."""
     d = f"{data_root}/sf0.001"
-    work = f"{tmp_dir}/w"
     for job in (SR.capacity_alerts_stream, SR.room_occupancy_stream):
-        work = f"{tmp_dir}/{job.__module__}"
+        work = f"{tmp_dir}/{job.__name__}"
         first = sorted(job(spark, d, work_dir=work).collect())
         second = sorted(job(spark, d, work_dir=work).collect())
         assert first == second
