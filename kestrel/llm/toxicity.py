@@ -32,6 +32,8 @@ MIN_DOCUMENTS = 4
 MIN_SHARE = 0.015
 MIN_LOG_ODDS = 3.0
 LEXICON_LIMIT = 2_000
+#: A longer beginning is the same term when it has this share of the toxic texts.
+SAME_TERM = 0.9
 EDIT_FROM_LETTERS = 6
 WINDOW = 8
 FEATURES = 4
@@ -147,10 +149,29 @@ def count_hits(text: str | None, hits: _Hits) -> np.ndarray:
     return np.array([math.log1p(exact), math.log1p(edited), math.log1p(quoted), math.sqrt(share)])
 
 
+def whole_terms(beginnings: dict[str, int]) -> list[str]:
+    """The entries among ``beginnings`` of words and the number of toxic texts with each.
+
+    A beginning gives way to a longer one that nearly as many texts have, so a term is kept whole
+    and ordinary words that merely begin like it are left alone.  A short one also gives way to
+    several longer ones that make up its texts between them.  What begins with an entry is left out.
+    """
+    longer: dict[str, list[int]] = {}
+    for stem, texts in beginnings.items():
+        longer.setdefault(stem[:-1], []).append(texts)
+    chosen: set[str] = set()
+    for stem in sorted(beginnings, key=lambda s: (len(s), s)):
+        texts = longer.get(stem, [0])
+        if (max(texts) if len(stem) >= EDIT_FROM_LETTERS else sum(texts)) < SAME_TERM * beginnings[stem]:
+            if not any(stem[:k] in chosen for k in range(1, len(stem))):
+                chosen.add(stem)
+    return sorted(chosen)
+
+
 def learn_lexicon(labelled: DataFrame) -> list[str]:
     """Word beginnings typical of toxic texts, from ``labelled (text, toxic)``; at most ``LEXICON_LIMIT``.
 
-    One that has a shorter one in front is left out, as it finds nothing more.
+    They are as long as :func:`whole_terms` makes them.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{4,})"), F.lit(1)))
     stems = F.explode(F.array_distinct(F.flatten(F.array(*(F.transform(words, lambda w, k=k: F.substring(w, 1, k)) for k in STEM_LETTERS)))))
@@ -169,11 +190,7 @@ def learn_lexicon(labelled: DataFrame) -> list[str]:
         .limit(LEXICON_LIMIT)
         .collect()
     )
-    chosen: set[str] = set()
-    for stem in sorted((r["stem"] for r in best), key=lambda s: (len(s), s)):
-        if not any(stem[:k] in chosen for k in range(1, len(stem))):
-            chosen.add(stem)
-    return sorted(chosen)
+    return whole_terms({r["stem"]: r["toxic"] for r in best})
 
 
 def fit_weights(features: np.ndarray, toxic: np.ndarray, penalty: float = 1.0, steps: int = 50) -> np.ndarray:
