@@ -128,9 +128,15 @@ def learn_from(documents: DataFrame) -> tuple[list[str], np.ndarray]:
 
 
 def in_known_language(documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """``documents`` whose language can be told: texts with letters that fit some language."""
+    """``documents`` whose language can be told: texts with letters that fit some language.
+
+    If no labelled text teaches a language, all texts with letters stay.
+    """
+    model = learn_from(documents)
+    if not model[0]:
+        return documents.where(F.col("text").rlike(LETTER))
     found = free_name(documents, "found")
-    judged = documents.withColumn(found, predictions("text", learn_from(documents)))
+    judged = documents.withColumn(found, predictions("text", model))
     return judged.where((F.col(found)["lang"] != UNKNOWN) & (F.col(found)["score"] >= min_score)).drop(found)
 
 
