@@ -61,3 +61,30 @@ def positions(rows: DataFrame, keys: Sequence[str], point: str, ties: Sequence[s
         .withColumn("position", F.col("_before") + F.col("_inside") - 1)
         .drop("_range", "_before", "_inside")
     )
+
+
+def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """``rows`` as a stored table with ``position`` (from 0) of each among the rows that share ``keys``, in the order of
+    the columns ``order``, and ``group_rows``, how many they are.
+
+    Rows are sorted over all tasks by key and order, so a key of any size is spread out, and so are equal rows.  Each
+    row's place in its part is a number that rises over the parts; the counts of a key's earlier parts do the rest.
+    """
+    sort = [*keys, *order, "_row"]
+    numbered = (
+        rows.withColumn("_row", F.monotonically_increasing_id())
+        .repartitionByRange(*sort)
+        .sortWithinPartitions(*sort)
+        .drop("_row")
+        .withColumn("_at", F.monotonically_increasing_id())
+    )
+    placed = stored(numbered, name).withColumn("_part", F.shiftright("_at", 33))
+    parts = placed.groupBy(*keys, "_part").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    of_key = Window.partitionBy(*keys)
+    before = parts.select(
+        *keys,
+        "_part",
+        (F.sum("_n").over(of_key.orderBy("_part")) - F.col("_n") - F.col("_first")).alias("_shift"),
+        F.sum("_n").over(of_key).alias("group_rows"),
+    )
+    return placed.join(before, [*keys, "_part"]).withColumn("position", F.col("_at") + F.col("_shift")).drop("_part", "_at", "_shift")
