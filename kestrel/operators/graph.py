@@ -11,11 +11,17 @@ and the loop runs to the fixed point.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.session import fresh_dir, remove_path
+from kestrel.session import fresh_dir, remove_path, ship_package
+
+#: Edges that a task links at once.
+EDGES_AT_ONCE = 1 << 20
 
 
 def distinct_edges(edges: DataFrame) -> DataFrame:
@@ -25,6 +31,41 @@ def distinct_edges(edges: DataFrame) -> DataFrame:
     )
 
 
+def link_roots(src: np.ndarray, dst: np.ndarray, n: int) -> np.ndarray:
+    """The smallest vertex linked to each of the vertices 0 to ``n - 1`` by the edges given, by union-find: roots joined by an edge
+    are hung under the smaller one, all at once, and every vertex is then moved up to its root."""
+    parent = np.arange(n)
+    while len(src):
+        a, b = parent[src], parent[dst]
+        open_edges = a != b
+        src, dst, a, b = src[open_edges], dst[open_edges], a[open_edges], b[open_edges]
+        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(parent, above := parent[parent]):
+            parent = above
+    return parent
+
+
+def linked_locally(edges: DataFrame) -> DataFrame:
+    """``edges (src, dst)`` reduced, within each task and before any shuffle, to one edge per vertex: to the smallest vertex that
+    the task's edges link it to.  Vertices and components stay the same, while a hub's many edges and long paths are gone
+    for the most part; a vertex that is the smallest itself gets a self-loop."""
+    ship_package(edges.sparkSession)
+
+    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, rows = [], 0
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                held.append(batch.to_numpy())
+                rows += len(batch)
+            if held and (batch is None or rows >= EDGES_AT_ONCE):
+                names, places = np.unique(np.concatenate(held), return_inverse=True)
+                places = places.reshape(-1, 2)
+                yield pd.DataFrame({"src": names, "dst": names[link_roots(places[:, 0], places[:, 1], len(names))]})
+                held, rows = [], 0
+
+    return edges.select("src", "dst").mapInPandas(reduce, "src long, dst long")
+
+
 def _large_star(e: DataFrame) -> DataFrame:
     """Every edge ``(a, b)``, ``a > b``, becomes ``(a, m(b))`` with ``m(b)`` the smallest of ``b``
     and its neighbours."""

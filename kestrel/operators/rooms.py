@@ -11,6 +11,8 @@ being ordered in one task.  Batch results equal what a record-at-a-time stream e
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +24,8 @@ _DECIMAL = r"^[0-9]+\z"
 SEED_SEQ = -(1 << 62)
 
 
-def parse_capacities(capacities: DataFrame) -> DataFrame:
-    """``(room, seq, capacity INT)``; text that is not a non-negative decimal integer
+def parse_capacities(capacities: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``(room, seq, capacity INT)`` and the columns ``keep``; text that is not a non-negative decimal integer
     (leading zeros allowed, nothing trimmed) fails the job."""
     text = F.col("capacity")
     ok = text.rlike(_DECIMAL) & text.try_cast("int").isNotNull()
@@ -33,7 +35,7 @@ def parse_capacities(capacities: DataFrame) -> DataFrame:
             .cast("boolean")
         )
     )
-    return checked.select("room", "seq", text.cast("int").alias("capacity"))
+    return checked.select("room", "seq", text.cast("int").alias("capacity"), *keep)
 
 
 def current_room(moves: DataFrame, chunk_span: int, seed: DataFrame | None = None) -> DataFrame:

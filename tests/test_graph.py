@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from kestrel.operators import graph as G
 from kestrel.plans import graph as P
 from kestrel.sources.text import parse_edge_lines
+from kestrel.streaming.graph import ComponentTable
 from tests.conftest import folder_path
 from tests.oracle import check_against_sql
 
@@ -60,12 +61,6 @@ def test_matches_union_find(spark, edges):
     assert components(spark, edges) == union_find_labels(edges)
 
 
-def test_round_limit_raises(spark):
-    edges = spark.createDataFrame([(i, i + 1) for i in range(200)], "src long, dst long")
-    with pytest.raises(RuntimeError, match="did not converge"):
-        G.connected_components(edges, max_rounds=1)
-
-
 def test_parse_separators_and_failure(spark):
     lines = spark.createDataFrame(
         [(0, "1 2"), (1, " 3\t4 "), (2, "-5  6"), (3, "7 \t8")], "line_id long, line string"
@@ -111,3 +106,23 @@ def test_components_match_union_find_on_table(spark, data_root):
     edges = [(r.src, r.dst) for r in P.parse_edge_lines(spark, d).collect()]
     got = {r.vertex: r.component for r in P.connected_components_report(spark, d).collect()}
     assert got == union_find_labels(edges)
+
+
+def test_local_links_keep_components(spark, monkeypatch):
+    """A hub, a long path and self-loops, in tasks that link a few edges at a time."""
+    monkeypatch.setattr(G, "EDGES_AT_ONCE", 500)
+    edges = [(-1, k) for k in range(3000)] + [(10_000 + k, 10_001 + k) for k in range(2000)] + [(7, 7), (99_999, 99_999)]
+    table = spark.createDataFrame(edges, "src long, dst long").repartition(4)
+    links = G.linked_locally(table).cache()
+    assert links.groupBy("src").count().agg({"count": "max"}).first()[0] <= 12, "one edge per vertex and group of 500 edges"
+    assert {r.vertex: r.component for r in G.connected_components(links).collect()} == union_find_labels(edges)
+
+
+def test_joining_large_components_changes_few_rows(spark, tmp_dir):
+    both = [(0, k) for k in range(1, 5000)] + [(10_000, 10_000 + k) for k in range(1, 5000)]
+    table = ComponentTable(spark, tmp_dir)
+    for batch, edges in enumerate([both, [(17, 12_345)], [(-5, 42)]]):
+        table.add(spark.createDataFrame(edges, "src long, dst long"), batch)
+    written = [log.changes.read(first=1).count() for log in (table.vertices, table.pointers)]
+    assert written[0] == 1 and written[1] <= 4
+    assert {r.component for r in table.labels().collect()} == {-5} and table.labels().count() == 10_001

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from kestrel.plans import audit, graph, keyed, rooms
 from kestrel.streaming import graph as SG
 from kestrel.streaming import history as SH
 from kestrel.streaming import keyed as SK
+from kestrel.streaming import live
 from kestrel.streaming import rooms as SR
 from kestrel.streaming import tables
 from tests.conftest import folder_path
@@ -97,6 +99,8 @@ CASES = [
      rooms.ROOM_OCCUPANCY_NOW_SQL),
     (SR.capacity_alerts_stream, ["student_moves", "room_capacities"],
      {"student_moves": "seq", "room_capacities": "seq"}, "student_moves", "seq", rooms.CAPACITY_ALERTS_SQL),
+    (live.moves_with_capacity_stream, ["student_moves", "room_capacities"],
+     {"student_moves": "seq", "room_capacities": "seq"}, "student_moves", "seq", rooms.MOVES_WITH_CAPACITY_SQL),
     (SH.pair_operations_stream, ["op_events"], {"op_events": "ts_us"}, "op_events", "ts_us", audit.PAIR_OPERATIONS_SQL),
     (SG.connected_components_stream, ["edge_lines"], {"edge_lines": "line_id"}, "edge_lines", "line_id",
      graph.CONNECTED_COMPONENTS_SQL),
@@ -201,3 +205,51 @@ def test_latest_alerts_over_batches_and_restarts(spark, sf_small, tmp_dir):
         if i in (2, 4):
             got = SR.follow_alerts(spark, f"{tmp_dir}/parts", f"{tmp_dir}/w", max_files_per_trigger=1)
     check_against_sql(got, sf_small, rooms.LATEST_ALERTS_SQL)
+
+
+def uneven(spark, tmp_dir, data_dir, as_topics):
+    """Both room logs as folders that first get nearly all capacities but half of the moves, then the rest; ``add(stage)`` releases a stage."""
+    ends = {"student_moves": ("student", "room"), "room_capacities": ("room", "capacity")}
+    last = max(spark.read.parquet(f"{data_dir}/{t}.parquet").agg(F.max("seq")).first()[0] for t in ends)
+
+    def add(stage: int) -> None:
+        for name, (key, value) in ends.items():
+            table = pq.read_table(f"{data_dir}/{name}.parquet").sort_by("seq")
+            cut = len(table) // 2 if name == "student_moves" else len(table) - 3
+            part = table.slice(0, cut) if stage == 0 else table.slice(cut)
+            if as_topics:
+                records = [{"key": r[key], "value": r[value], "seq": r["seq"]} for r in part.to_pylist()]
+                records += [{"key": None, "value": None, "seq": last}] if stage else []
+                part = pa.Table.from_pylist(records, pa.schema([("key", pa.string()), ("value", pa.string()), ("seq", pa.int64())]))
+            folder = f"{tmp_dir}/{name}.parquet"
+            os.makedirs(folder, exist_ok=True)
+            for k, at in enumerate(range(0, len(part), len(part) // 2 + 1)):
+                path = f"{folder}/part-{stage}-{k}.parquet"
+                pq.write_table(part.slice(at, len(part) // 2 + 1), path)
+                os.utime(path, (1_000_000 + 10 * stage + k,) * 2)
+
+    return add
+
+
+def test_live_join_of_uneven_streams(spark, sf_small, tmp_dir):
+    """One stream is far ahead of the other when the job stops and starts again."""
+    add = uneven(spark, tmp_dir, sf_small, as_topics=False)
+    for stage in range(2):
+        add(stage)
+        result = live.moves_with_capacity_stream(spark, tmp_dir, f"{tmp_dir}/work", max_files_per_trigger=1)
+    check_against_sql(result, sf_small, rooms.MOVES_WITH_CAPACITY_SQL)
+
+
+def test_alerts_between_topics(spark, sf_small, tmp_dir):
+    """Alerts reach the topic once and in order, over uneven topics, several micro-batches and a restart."""
+    add = uneven(spark, tmp_dir, sf_small, as_topics=True)
+    counts = []
+    for stage in range(2):
+        add(stage)
+        result = live.alerts_between_topics(
+            spark, f"{tmp_dir}/student_moves.parquet", f"{tmp_dir}/room_capacities.parquet", f"{tmp_dir}/alerts", f"{tmp_dir}/work", 1
+        )
+        counts.append(result.count())
+    assert 0 < counts[0] < counts[1]
+    sql = f"SELECT room, row_number() OVER (PARTITION BY room ORDER BY seq, step) AS nth, message FROM ({rooms.CAPACITY_ALERTS_SQL})"
+    check_against_sql(result, sf_small, sql)
