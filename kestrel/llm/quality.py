@@ -14,8 +14,9 @@ from kestrel.sources.tables import read_table
 
 SPACE = r"[\x20\x09-\x0D]+"
 MIN_WORDS = 50
-#: A line is boilerplate when more than this many different texts of its host have it.
+#: A line is boilerplate when more than this many different texts of its host have it, and more than this share of them.
 MAX_TEXTS = 20
+MAX_SHARE = 0.005
 #: A document is depleted when less than this share of its words is left.
 MIN_LEFT = 0.3
 
@@ -60,17 +61,17 @@ def with_repeated_words(rows: DataFrame, window: int = 3) -> DataFrame:
 
 
 def line_hashes(text: Column) -> Column:
-    """``(line, line_words)`` of each distinct normalised line with a letter: its hash and length.
+    """``(line, line_words)`` of each normalised line with a letter, repeats included: its hash and length.
     Letters are lower-cased; anything else between them counts as one space."""
     plain = F.regexp_replace(F.lower(text), r"[^\p{L}\n]+", " ")
-    lines = F.filter(F.array_distinct(F.split(plain, "\n")), lambda x: F.length(F.trim(x)) > 0)
+    lines = F.filter(F.split(plain, "\n"), lambda x: F.length(F.trim(x)) > 0)
     return F.transform(
         lines,
         lambda x: F.struct(F.xxhash64(F.trim(x)).alias("line"), F.size(F.split(F.trim(x), " ")).alias("line_words")),
     )
 
 
-def judge(documents: DataFrame, max_texts: int = MAX_TEXTS, min_left: float = MIN_LEFT) -> DataFrame:
+def judge(documents: DataFrame, max_texts: int = MAX_TEXTS, max_share: float = MAX_SHARE, min_left: float = MIN_LEFT) -> DataFrame:
     """One row per row of ``documents (doc_id, host, text)`` with its counts and ``kept``.
 
     Copies of one text count once for a line's frequency, so copies alone reject nothing.  Null
@@ -99,21 +100,25 @@ def judge(documents: DataFrame, max_texts: int = MAX_TEXTS, min_left: float = MI
         "quality_counts",
     )
     lines = counted.select("row", "host", "text_hash", F.inline("shared"))
+    of_host = counted.select("host", "text_hash").distinct().groupBy("host").agg(F.count("*").alias("host_texts"))
     frequent = (
         lines.groupBy("host", "line", "text_hash")
         .agg(F.lit(1).alias("one"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("texts"))
         .where(F.col("texts") > max_texts)
+        .join(of_host, "host")
+        .where(F.col("texts") > max_share * F.col("host_texts"))
+        .select("host", "line")
     )
     removed = (
         lines.join(frequent, ["host", "line"]).groupBy("row").agg(F.sum("line_words").alias("removed_words"))
     )
     all_words = F.aggregate("shared", F.lit(0), lambda n, x: n + x["line_words"])
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    left = F.coalesce("removed_words", F.lit(0)) <= (1 - min_left) * F.col("distinct_words")
+    left = F.coalesce("removed_words", F.lit(0)) <= (1 - min_left) * F.col("line_words")
     return (
-        counted.withColumn("distinct_words", all_words)
+        counted.withColumn("line_words", all_words)
         .drop("shared")
         .join(removed, "row", "left")
         .select(

@@ -27,14 +27,16 @@ from kestrel.sources.tables import read_table
 #: The model learns from at most this many labelled documents of each label.
 LABELLED_DOCUMENTS = 4_000
 THRESHOLD = 0.7
-STEM_LETTERS = range(4, 11)
+#: Lengths of the word beginnings that are counted.  Words that are shorter count whole, from ``SHORTEST`` letters on.
+STEM_LETTERS = range(4, 15)
+SHORTEST = 3
 #: Marks the end of a word, and an entry that is only the beginning of words.
 END, OPEN = ".", "-"
-#: An entry must begin a word in this many different toxic texts, and in this share of them.
+#: An entry must begin a word in this many different toxic texts.
 MIN_DOCUMENTS = 4
-MIN_SHARE = 0.015
 MIN_LOG_ODDS = 3.0
-LEXICON_LIMIT = 2_000
+#: Chance may give an entry its toxic texts once in 60,000 cases at most: minus the logarithm of that bound.
+MIN_EVIDENCE = 11.0
 #: A longer beginning is the same term when it has this share of the toxic texts.
 SAME_TERM = 0.9
 #: More entries than this with the same four first letters are a root with its endings.
@@ -77,7 +79,8 @@ class Lexicon:
         self.entry_ends: list[bool] = [False]
         self.depth_of_entry: list[int] = [0]
         self.longest: list[int] = [0]
-        for entry in entries:
+        self.short = frozenset(e for e in entries if len(e) < min(STEM_LETTERS))
+        for entry in set(entries) - self.short:
             node, edited_length = 0, 0 if entry.endswith(OPEN) else len(entry)
             self.longest[0] = max(self.longest[0], edited_length)
             for letter in entry.removesuffix(OPEN):
@@ -140,7 +143,9 @@ class Lexicon:
         return found
 
     def match(self, word: str) -> int:
-        """2 if ``word`` begins with an entry, 1 if it does after one edit, else 0."""
+        """2 if ``word`` begins with an entry, 1 if it does after one edit, else 0; short entries are whole words."""
+        if word in self.short:
+            return 2
         state, best = self.start, 0
         last = len(word) - 1
         for i, letter in enumerate(word):
@@ -214,12 +219,18 @@ def whole_terms(beginnings: dict[str, int]) -> list[str]:
 
 
 def learn_lexicon(labelled: DataFrame) -> list[str]:
-    """Word beginnings typical of toxic texts, from ``labelled (text, toxic)``; at most ``LEXICON_LIMIT``.
+    """Word beginnings typical of toxic texts, from ``labelled (text, toxic)``.
 
-    They are as long as :func:`whole_terms` makes them.
+    They are as long as :func:`whole_terms` makes them.  A rare term counts as much as a frequent one once chance
+    cannot explain in how many toxic texts it is.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{4,})"), F.lit(1)))
-    cuts = [F.transform(words, lambda w, k=k: F.substring(w, 1, k)) for k in STEM_LETTERS]
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(rf"(\p{{L}}{{{SHORTEST},}})"), F.lit(1)))
+
+    def cut(letters: int) -> Column:
+        """The words that have so many letters, cut to them."""
+        return F.transform(F.filter(words, lambda w: F.length(w) >= letters), lambda w: F.substring(w, 1, letters))
+
+    cuts = [cut(k) for k in STEM_LETTERS]
     stems = F.explode(F.array_distinct(F.flatten(F.array(*cuts, F.transform(words, lambda w: F.concat(F.substring(w, 1, max(STEM_LETTERS)), F.lit(END)))))))
     totals = labelled.agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")).first()
     if not totals["t"] or not totals["c"]:
@@ -228,14 +239,11 @@ def learn_lexicon(labelled: DataFrame) -> list[str]:
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")
     )
     odds = F.log((F.col("toxic") + 0.5) / (totals["t"] + 1)) - F.log((F.col("clean") + 0.5) / (totals["c"] + 1))
-    best = (
-        counts.where(F.col("toxic") >= max(MIN_DOCUMENTS, MIN_SHARE * totals["t"]))
-        .withColumn("odds", odds)
-        .where(F.col("odds") >= MIN_LOG_ODDS)
-        .orderBy(F.col("toxic").desc(), F.length("stem"), "stem")
-        .limit(LEXICON_LIMIT)
-        .collect()
-    )
+    texts = F.col("toxic") + F.col("clean")
+    share, expected = F.col("toxic") / texts, totals["t"] / (totals["t"] + totals["c"])
+    rest = F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - expected))).otherwise(0.0)
+    evidence = F.col("toxic") * F.log(share / expected) + rest
+    best = counts.where((F.col("toxic") >= MIN_DOCUMENTS) & (odds >= MIN_LOG_ODDS)).where(evidence >= MIN_EVIDENCE).collect()
     return whole_terms({r["stem"]: r["toxic"] for r in best})
 
 

@@ -74,7 +74,8 @@ def judge(urls: DataFrame, labelled: DataFrame | None = None, rules: Sequence[tu
 
     The longest fitting rule decides; elsewhere the model does, whose probability of ``allow`` is
     ``score``.  It learns from ``labelled (url, verdict)``, by default a fixed sample of at most
-    ``LABELLED_URLS`` URLs that a rule covers.  With nothing to learn from, everything is allowed.
+    ``LABELLED_URLS`` different URLs that a rule covers.  With nothing to learn from, everything is allowed.
+    A null URL has an empty host and path; repeated rows and URLs of any length are judged like others.
     """
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     located = urls.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
@@ -83,7 +84,7 @@ def judge(urls: DataFrame, labelled: DataFrame | None = None, rules: Sequence[tu
     )
     if labelled is None:
         examples = ruled.where(F.col("rule").isNotNull()).select("url", F.col("ruling").alias("verdict"))
-        labelled = examples.orderBy(F.xxhash64("url"), "url").limit(LABELLED_URLS)
+        labelled = examples.distinct().orderBy(F.xxhash64("url"), "url").limit(LABELLED_URLS)
     training = stored(
         labelled.select(
             host_of(F.col("url")).alias("host"),
