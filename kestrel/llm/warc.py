@@ -29,6 +29,8 @@ from kestrel.sources.tables import read_table
 MIN_REVISIT_BYTES = 100
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 1 << 30
+#: Frames that a task unpacks, one after the other.
+FRAMES_PER_TASK = 32
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "<urn:x-page:{}>"
@@ -199,7 +201,10 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
 
 def read_archives(index: DataFrame, folder: str) -> DataFrame:
-    """Every record of the frames that ``index`` names, as rows of ``RECORDS``."""
+    """Every record of the frames that ``index`` names, as rows of ``RECORDS``.
+
+    The list of frames is tiny beside what they hold, so they are dealt to a number of tasks that follows their number.
+    """
     ship_package(index.sparkSession)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -214,8 +219,9 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                     found.append(row)
                 yield pd.DataFrame(found).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    frames = index.groupBy("bundle", "frame").agg(F.count("*").alias("records"))
-    return frames.sortWithinPartitions("bundle", "frame").select("bundle", "frame").mapInPandas(read, RECORDS)
+    frames = stored(index.select("bundle", "frame").distinct(), "warc_frames")
+    tasks = -(-frames.count() // FRAMES_PER_TASK) or 1
+    return frames.repartition(tasks, "bundle", "frame").sortWithinPartitions("bundle", "frame").mapInPandas(read, RECORDS)
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
