@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.session import fresh_dir, remove_path, ship_package
+from kestrel.sources.sinks import materialize
 
 #: Edges that a task links at once.
 EDGES_AT_ONCE = 1 << 20
@@ -51,7 +53,7 @@ def linked_locally(edges: DataFrame) -> DataFrame:
     for the most part; a vertex that is the smallest itself gets a self-loop."""
     ship_package(edges.sparkSession)
 
-    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, rows = [], 0
         for batch in itertools.chain(batches, [None]):
             if batch is not None:
@@ -63,7 +65,77 @@ def linked_locally(edges: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"src": names, "dst": names[link_roots(places[:, 0], places[:, 1], len(names))]})
                 held, rows = [], 0
 
-    return edges.select("src", "dst").mapInPandas(reduce, "src long, dst long")
+    return edges.select("src", "dst").mapInPandas(link, "src long, dst long")
+
+
+def first_links(src: np.ndarray, dst: np.ndarray, n: int) -> np.ndarray:
+    """Which of the edges given, between the vertices 0 to ``n - 1``, join separate components when added in order.
+
+    Every component takes its first edge to another one, all at once, until no edge leaves a component."""
+    component, taken = np.arange(n), np.zeros(len(src), dtype=bool)
+    place = np.arange(len(src))
+    while True:
+        a, b = component[src[place]], component[dst[place]]
+        leaving = a != b
+        place, a, b = place[leaving], a[leaving], b[leaving]
+        if not len(place):
+            return taken
+        first = np.full(n, len(src))
+        np.minimum.at(first, a, place)
+        np.minimum.at(first, b, place)
+        picked = np.unique(first[first < len(src)])
+        taken[picked] = True
+        component = link_roots(component[src[picked]], component[dst[picked]], n)[component]
+
+
+def _without_closing_edges(links: DataFrame, edges_at_once: int) -> DataFrame:
+    """``links (line_id, src, dst, a, b)`` without those that close a cycle of earlier ones between the components ``a`` and ``b``,
+    as far as a task can see from ``edges_at_once`` of its rows."""
+
+    def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, rows = [], 0
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                held.append(batch)
+                rows += len(batch)
+            if held and (batch is None or rows >= edges_at_once):
+                chunk = pd.concat(held).sort_values("line_id", ignore_index=True)
+                names, places = np.unique(chunk[["a", "b"]].to_numpy(), return_inverse=True)
+                places = places.reshape(-1, 2)
+                yield chunk[first_links(places[:, 0], places[:, 1], len(names))]
+                held, rows = [], 0
+
+    return links.mapInPandas(thin, links.schema)
+
+
+def spanning_forest(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
+    """The rows of ``edges (line_id, src, dst)`` whose ends were not yet connected when the edges are added by ``line_id``.
+
+    Tasks first drop edges that close a cycle among their own.  While more than ``edges_at_once`` are left, each
+    component takes its first edge to another one, and the edges move on to the joined components, which at least halves
+    their number; the rest fits into one task.  ``line_id`` must be unique.
+    """
+    spark = edges.sparkSession
+    ship_package(spark)
+    scratch = fresh_dir(spark, "spanning_forest")
+    columns = ["line_id", "src", "dst"]
+    links = edges.where(F.col("src") != F.col("dst")).select(*columns, F.col("src").alias("a"), F.col("dst").alias("b"))
+    taken = []
+    for i in itertools.count():
+        links = materialize(_without_closing_edges(links, edges_at_once), f"{scratch}/links={i}")
+        if links.count() <= edges_at_once:
+            last = _without_closing_edges(links.coalesce(1), edges_at_once + 1)
+            return reduce(DataFrame.unionByName, taken, last.select(*columns))
+        ends = links.select(F.explode(F.array("a", "b")).alias("component"), F.struct(*links.columns).alias("link"))
+        first = ends.groupBy("component").agg(F.min("link").alias("link")).select("link.*").distinct()
+        first = materialize(first, f"{scratch}/first={i}")
+        taken.append(first.select(*columns))
+        joined = materialize(
+            connected_components(linked_locally(first.select(F.col("a").alias("src"), F.col("b").alias("dst")))), f"{scratch}/joined={i}"
+        )
+        for end in ("a", "b"):
+            links = links.join(joined.withColumnRenamed("vertex", end), end).drop(end).withColumnRenamed("component", end)
+        links = links.where(F.col("a") != F.col("b")).select(*columns, "a", "b")
 
 
 def _large_star(e: DataFrame) -> DataFrame:

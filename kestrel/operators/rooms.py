@@ -22,6 +22,8 @@ from kestrel.operators.prefix import Running, keyed_prefix
 _DECIMAL = r"^[0-9]+\z"
 # Seq given to carried-over state rows: before every real change.
 SEED_SEQ = -(1 << 62)
+#: Microseconds in an hour.
+HOUR = 3_600_000_000
 
 
 def parse_capacities(capacities: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -173,6 +175,53 @@ def over_capacity_episodes(timeline: DataFrame, times: DataFrame, chunk_span: in
     )
 
 
+def usage_by_hour(moves: DataFrame, capacities: DataFrame, chunk_span: int) -> DataFrame:
+    """How each room was used in each whole UTC hour: ``(room, hour, mean_occupancy, peak, over_seconds)``.
+
+    ``moves (seq, student, room, at)`` and ``capacities (seq, room, capacity, at)`` count when they happened, ``at``
+    in microseconds, ties by ``seq``; ``chunk_span`` is a width in the same unit.  Every room has a row for every hour from
+    the first record to the last.  The mean is weighted by time; a head count that held for no time is no peak.
+
+    Each room also gets a point without a change at every full hour, so the stretch before any point lies in one hour.
+    """
+    settled = moves.groupBy("student", F.col("at").alias("seq")).agg(F.max_by("room", "seq").alias("room"))
+    deltas = occupancy_deltas(current_room(settled, chunk_span)).select("room", F.col("seq").alias("at"), "delta")
+    limits = capacities.select("room", "at", F.struct("seq", "capacity").alias("setting"))
+    both = moves.select("room", "at").unionByName(capacities.select("room", "at"))
+    first, last = both.agg(F.floor(F.min("at") / HOUR), F.floor(F.max("at") / HOUR) + 1).first()
+    full_hours = F.sequence(F.lit(first).cast("long"), F.lit(last).cast("long"))
+    marks = both.select("room").distinct().select("room", F.explode(full_hours).alias("at")).withColumn("at", F.col("at") * HOUR)
+    points = (
+        deltas.unionByName(limits, allowMissingColumns=True)
+        .unionByName(marks, allowMissingColumns=True)
+        .groupBy("room", "at")
+        .agg(F.coalesce(F.sum("delta"), F.lit(0)).alias("delta"), F.max("setting").alias("setting"))
+    )
+    before = keyed_prefix(
+        points,
+        keys=["room"],
+        order=[F.col("at")],
+        span=F.col("at"),
+        aggs=[
+            Running("since", "max", F.col("at")),
+            Running("occupancy", "sum", F.col("delta")),
+            Running("limit", "max", F.when(F.col("setting").isNotNull(), F.struct("at", "setting.capacity"))),
+        ],
+        chunk_span=chunk_span,
+    )
+    held = F.col("at") - F.col("since")
+    return (
+        before.where(F.col("since").isNotNull())
+        .groupBy("room", F.floor(F.col("since") / HOUR).alias("hour"))
+        .agg(
+            (F.sum(F.col("occupancy") * held) / HOUR).alias("mean_occupancy"),
+            F.max("occupancy").cast("bigint").alias("peak"),
+            (F.sum(F.when(F.col("occupancy") > F.col("limit.capacity"), held).otherwise(0)) / 1_000_000).alias("over_seconds"),
+        )
+        .select("room", F.timestamp_micros(F.col("hour") * HOUR).alias("hour"), "mean_occupancy", "peak", "over_seconds")
+    )
+
+
 def moves_with_capacity(moves: DataFrame, capacities: DataFrame, chunk_span: int) -> DataFrame:
     """Stream-table join: each move with its room's latest capacity set before it.
     Moves into rooms without a capacity yet give no row."""

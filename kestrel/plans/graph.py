@@ -44,6 +44,11 @@ def connected_components_report(spark: SparkSession, data_dir: str, out_dir: str
     return labels
 
 
+def spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edge lines that joined separate components when read in order: ``(line_id, src, dst)``."""
+    return G.spanning_forest(_edges(spark, data_dir))
+
+
 def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertices and distinct edges per component."""
     out = fresh_dir(spark, "component_sizes")

@@ -129,9 +129,11 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten movies of ``taste_lines`` for each user to watch next, learned from all ratings; copies of a line are one movie."""
+    """Ten movies of ``taste_lines`` for each user to watch next; copies of a line are one movie.
+
+    A tenth of the ratings (:func:`~kestrel.operators.ratings.withhold`) counts as unknown, so that the choice can be judged by them."""
     lines = read_table(spark, data_dir, "taste_lines").groupBy("line").agg(F.min("line_id").alias("line_id"))
-    return R.recommendations(parse_lines(lines))
+    return R.recommendations(R.withhold(parse_lines(lines)))
 
 
 def reports_from_text(spark: SparkSession, text_dir: str, out_dir: str) -> DataFrame:

@@ -82,6 +82,14 @@ def over_capacity_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return RM.over_capacity_episodes(_timeline(spark, data_dir), times, _span(spark, data_dir))
 
 
+def room_usage_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and highest head count and time over capacity of each room, hour by hour; late records count when they happened."""
+    at = F.unix_micros("event_time").alias("at")
+    moves = read_table(spark, data_dir, "student_moves").select("seq", "student", "room", at)
+    capacities = RM.parse_capacities(read_table(spark, data_dir, "room_capacities").select("seq", "room", "capacity", at), keep=["at"])
+    return RM.usage_by_hour(moves, capacities, chunk_span_for(moves, "at"))
+
+
 def room_final_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupancy and capacity of every room after both logs."""
     return RM.final_status(_moves(spark, data_dir), _caps(spark, data_dir))
@@ -217,3 +225,25 @@ SELECT r.room, r.from_seq, nullif(r.until_seq, -1) AS until_seq, a.event_time AS
        CAST(r.peak_excess AS BIGINT) AS peak_excess
 FROM runs r JOIN times a ON a.seq = r.from_seq LEFT JOIN times b ON b.seq = r.until_seq
 """
+
+ROOM_USAGE_BY_HOUR_SQL = """
+WITH moves AS (SELECT student, room, epoch_us(event_time) AS t, seq FROM student_moves),
+     left_room AS (SELECT *, lag(room) OVER (PARTITION BY student ORDER BY t, seq) AS old_room FROM moves),
+     caps AS (SELECT room, epoch_us(event_time) AS t, seq, CAST(capacity AS INTEGER) AS cap FROM room_capacities),
+     span AS (SELECT min(t) // 3600000000 AS a, max(t) // 3600000000 AS b
+              FROM (SELECT t FROM moves UNION ALL SELECT t FROM caps)),
+     hours AS (SELECT unnest(range(a, b + 2)) * 3600000000 AS t FROM span),
+     rooms AS (SELECT room FROM moves UNION SELECT room FROM caps),
+     changes AS (
+       SELECT room, t, seq, 1 AS delta, NULL AS cap FROM left_room
+       UNION ALL SELECT old_room, t, seq, -1, NULL FROM left_room WHERE old_room IS NOT NULL
+       UNION ALL SELECT room, t, seq, 0, cap FROM caps
+       UNION ALL SELECT room, t, -1, 0, NULL FROM rooms, hours),
+     states AS (
+       SELECT room, t, lead(t) OVER w AS until, sum(delta) OVER w AS n, last_value(cap IGNORE NULLS) OVER w AS cap
+       FROM changes WINDOW w AS (PARTITION BY room ORDER BY t, seq, delta ROWS UNBOUNDED PRECEDING))
+SELECT room, make_timestamp(t // 3600000000 * 3600000000) AS hour,
+       CAST(sum(n * (until - t)) AS DOUBLE) / 3600000000 AS mean_occupancy, CAST(max(n) AS BIGINT) AS peak,
+       CAST(sum(CASE WHEN n > cap THEN until - t ELSE 0 END) AS DOUBLE) / 1000000 AS over_seconds
+FROM states WHERE until > t GROUP BY room, t // 3600000000
+"""

@@ -126,3 +126,44 @@ def test_joining_large_components_changes_few_rows(spark, tmp_dir):
     written = [log.changes.read(first=1).count() for log in (table.vertices, table.pointers)]
     assert written[0] == 1 and written[1] <= 4
     assert {r.component for r in table.labels().collect()} == {-5} and table.labels().count() == 10_001
+
+
+def forest_in_order(edges):
+    """Plain union-find over ``(line_id, src, dst)`` in order of ``line_id``."""
+    parent, taken = {}, []
+
+    def root(v):
+        while parent.setdefault(v, v) != v:
+            parent[v] = parent[parent[v]]
+            v = parent[v]
+        return v
+
+    for line_id, src, dst in sorted(edges):
+        a, b = root(src), root(dst)
+        if a != b:
+            parent[a] = b
+            taken.append((line_id, src, dst))
+    return taken
+
+
+@pytest.mark.parametrize("at_once", [50, 1 << 20])
+def test_spanning_forest_matches_union_find(spark, at_once):
+    """A hub, a long path listed in order, random edges, self-loops and repeats, stored in any order."""
+    rng = random.Random(3)
+    pairs = [(-1, k) for k in range(60)] + [(1000 + k, 1001 + k) for k in range(300)] + [(5, 5), (9999, 9999), (3, -1)]
+    pairs += [(rng.randrange(200), rng.randrange(200)) for _ in range(400)]
+    edges = [(10 * i, a, b) for i, (a, b) in enumerate(pairs)]
+    table = spark.createDataFrame(rng.sample(edges, len(edges)), "line_id long, src long, dst long").repartition(5)
+    got = sorted(tuple(r) for r in G.spanning_forest(table, at_once).collect())
+    assert got == forest_in_order(edges)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_spanning_forest_of_table(spark, data_root, folder):
+    d = folder_path(data_root, folder)
+    edges = [(r.line_id, r.src, r.dst) for r in P.parse_edge_lines(spark, d).collect()]
+    assert sorted(tuple(r) for r in P.spanning_forest(spark, d).collect()) == forest_in_order(edges)
+
+
+def test_spanning_forest_without_edges(spark):
+    assert G.spanning_forest(spark.createDataFrame([(1, 4, 4)], "line_id long, src long, dst long")).count() == 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -252,13 +254,23 @@ def test_recommendations_are_unrated_and_complete(spark):
 
 
 def test_recommendations_find_liked_movies(spark, data_root):
-    """With a tenth of the ratings blanked out, those among the recommendations are high ones."""
+    """The withheld ratings among the recommendations are high ones."""
     d = f"{data_root}/sf0.01"
     lines = spark.read.parquet(f"{d}/taste_lines.parquet").groupBy("line").agg(F.min("line_id").alias("line_id"))
-    wide = parse_rating_lines(lines)
-    known = wide.withColumn(
-        "ratings", F.transform("ratings", lambda x, i: F.when(F.pmod(F.xxhash64("line_id", i), F.lit(10)) > 0, x))
-    )
-    cells = R.unpivot_ratings(wide, keep_missing=False)
-    found = R.recommendations(known).select("line_id", "user_id").join(cells, ["line_id", "user_id"]).agg(F.avg("rating")).first()[0]
-    assert found >= cells.agg(F.avg("rating")).first()[0] + 1
+    cells = R.unpivot_ratings(parse_rating_lines(lines), keep_missing=False)
+    withheld = (F.col("line_id") + F.col("user_id")) % 10 == 0
+    chosen = P.movie_recommendations(spark, d).select("line_id", "user_id").join(cells, ["line_id", "user_id"])
+    assert chosen.where(~withheld).count() == 0, "known ratings are no candidates"
+    assert chosen.agg(F.avg("rating")).first()[0] >= cells.where(~withheld).agg(F.avg("rating")).first()[0] + 1
+
+
+def test_withheld_ratings_change_no_recommendation(spark):
+    rng = random.Random(5)
+    cells = [[rng.choice(["", "1", "3", "5"]) for _ in range(12)] for _ in range(40)]
+    other = [[rng.choice("15") if (i + u + 1) % 10 == 0 else x for u, x in enumerate(row)] for i, row in enumerate(cells)]
+    got = []
+    for table in (cells, other):
+        lines = spark.createDataFrame([(i, ",".join([f"M{i}", *row])) for i, row in enumerate(table)], "line_id long, line string")
+        wide = R.withhold(parse_rating_lines(lines.repartition(4, "line")))
+        got.append(sorted(tuple(r) for r in R.recommendations(wide, n=5, rank=3, iterations=3).collect()))
+    assert got[0] == got[1] and len(got[0]) == 60

@@ -73,6 +73,7 @@ CASES = [
     (P.moves_with_capacity, P.MOVES_WITH_CAPACITY_SQL),
     (P.capacity_alerts, P.CAPACITY_ALERTS_SQL),
     (P.over_capacity_episodes, P.OVER_CAPACITY_EPISODES_SQL),
+    (P.room_usage_by_hour, P.ROOM_USAGE_BY_HOUR_SQL),
     (P.room_final_status, P.ROOM_FINAL_STATUS_SQL),
     (P.rooms_over_capacity_now, P.ROOMS_OVER_CAPACITY_NOW_SQL),
     (P.alert_counts_per_room, P.ALERT_COUNTS_PER_ROOM_SQL),
@@ -99,3 +100,19 @@ def test_generic_changelog_operators(spark):
     assert joined == [("a", 3, "r3", 10), ("a", 4, "r4", 20)]
     outer = sorted(tuple(r) for r in stream_table_join(recs, table, chunk_span=2, inner=False).collect())
     assert outer == [("a", 1, "r1", None), ("a", 3, "r3", 10), ("a", 4, "r4", 20), ("b", 5, "r5", None)]
+
+
+def test_usage_counts_late_records_when_they_happened(spark):
+    """Two students, the second one's first move arriving late; capacity 1 from half past the first hour."""
+    minute = 60_000_000
+    moves = spark.createDataFrame(
+        [(1, "a", "R", 0), (2, "b", "S", 90 * minute), (3, "b", "R", 30 * minute)], "seq long, student string, room string, at long"
+    )
+    caps = spark.createDataFrame([(4, "R", 1, 45 * minute), (5, "T", 3, 45 * minute)], "seq long, room string, capacity int, at long")
+    got = {(r.room, r.hour.hour): tuple(r)[2:] for r in RM.usage_by_hour(moves, caps, 7 * minute).collect()}
+    assert got == {
+        ("R", 0): (1.5, 2, 900.0), ("R", 1): (1.5, 2, 1800.0),
+        ("S", 0): (0.0, 0, 0.0), ("S", 1): (0.5, 1, 0.0),
+        ("T", 0): (0.0, 0, 0.0), ("T", 1): (0.0, 0, 0.0),
+    }
+    assert RM.usage_by_hour(moves.limit(0), caps.limit(0), 1).count() == 0
