@@ -5,18 +5,22 @@ distance over the squared true one follows a chi-square distribution.  A kd-tree
 projections yields candidates roughly by projected distance, and each is verified with the original
 vectors.  The search of a query ends once a vector closer than its current k-th best would have
 turned up already with probability ``CONFIDENCE``.
+
+Large tables are divided by the upper part of that tree, learned from a sample.  A query first searches the cell it lies in; its
+k-th best there then tells which other cells can still hold a closer vector, and only those are searched.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.common import stored
+from kestrel.llm.common import stored, unit_hash
 from kestrel.session import ship_package
 from kestrel.sources.tables import read_table
 
@@ -26,6 +30,11 @@ LEAF = 128
 VECTORS_PER_BLOCK = 20_000
 QUERIES_PER_BLOCK = 20_000
 SPARE = 8
+#: The table is divided into at most so many cells, by a tree over a sample of about so many vectors for each.
+CELLS, SAMPLED_PER_CELL = 4_096, 50
+
+#: A cell, or the axis and value at which a part is divided, and the parts on either side.
+Tree = int | tuple[int, float, "Tree", "Tree"]
 
 
 def chi_square(x: np.ndarray, degrees: int = PROJECTIONS) -> np.ndarray:
@@ -49,6 +58,55 @@ def kd_leaves(points: np.ndarray, size: int = LEAF) -> list[np.ndarray]:
     return leaves
 
 
+def directions(dims: int) -> np.ndarray:
+    """The random directions onto which vectors of length ``dims`` are projected."""
+    return np.random.default_rng(7).standard_normal((dims, PROJECTIONS))
+
+
+def reach(squared_distance: np.ndarray) -> np.ndarray:
+    """The squared projected distance within which a vector at ``squared_distance`` lies with probability ``CONFIDENCE``."""
+    steps = np.linspace(0, 100, 10_001)
+    return steps[np.searchsorted(chi_square(steps), CONFIDENCE)] * squared_distance
+
+
+def divide(points: np.ndarray, cells: int) -> Tree:
+    """A tree that divides ``points`` into about ``cells`` equal parts, each time along the widest axis."""
+    found = 0
+
+    def part(own: np.ndarray, cells: int) -> Tree:
+        nonlocal found
+        if cells > 1 and len(own) > 1:
+            axis = int(np.argmax(own.max(axis=0) - own.min(axis=0)))
+            cut = float(np.quantile(own[:, axis], cells // 2 / cells))
+            below = own[:, axis] <= cut
+            if 0 < below.sum() < len(own):
+                return axis, cut, part(own[below], cells // 2), part(own[~below], cells - cells // 2)
+        found += 1
+        return found - 1
+
+    return part(points, cells)
+
+
+def cells_near(tree: Tree, points: np.ndarray, within: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
+    """Cells of ``tree``, each with the rows of the ``points`` that lie in it, or no further from it than the squared distance
+    ``within`` of their row."""
+    todo = [(tree, np.arange(len(points)), np.zeros_like(points))]
+    while todo:
+        node, rows, gaps = todo.pop()
+        if not len(rows):
+            continue
+        if isinstance(node, int):
+            yield node, rows
+            continue
+        axis, cut, below, above = node
+        over = points[rows, axis] - cut
+        for child, outside, inside in ((below, over, over <= 0), (above, -over, over > 0)):
+            moved = gaps.copy()
+            moved[:, axis] = np.maximum(moved[:, axis], outside)
+            near = inside if within is None else (moved**2).sum(axis=1) <= within[rows]
+            todo.append((child, rows[near], moved[near]))
+
+
 def search(vectors: np.ndarray, queries: np.ndarray, k: int, own: np.ndarray) -> np.ndarray:
     """For each query the rows of its ``k`` nearest ``vectors`` by cosine, -1 where there are fewer.
 
@@ -56,8 +114,8 @@ def search(vectors: np.ndarray, queries: np.ndarray, k: int, own: np.ndarray) ->
     """
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     asked = queries / np.linalg.norm(queries, axis=1, keepdims=True)
-    directions = np.random.default_rng(7).standard_normal((vectors.shape[1], PROJECTIONS))
-    low_unit, low_asked = unit @ directions, asked @ directions
+    onto = directions(vectors.shape[1])
+    low_unit, low_asked = unit @ onto, asked @ onto
     leaves = kd_leaves(low_unit)
     lows = np.array([low_unit[r].min(axis=0) for r in leaves])
     highs = np.array([low_unit[r].max(axis=0) for r in leaves])
@@ -99,22 +157,70 @@ def usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
-    """``(query_id, rank, vec_id, score)``: the ``k`` nearest ``vectors`` of each of ``queries``.
+def projections(batch: pd.DataFrame) -> np.ndarray:
+    """The projected directions of the rows of ``batch (embedding, dims)``."""
+    low = np.zeros((len(batch), PROJECTIONS))
+    for dims, rows in batch.groupby("dims").indices.items():
+        vectors = np.stack(batch["embedding"].iloc[rows])
+        low[rows] = vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ directions(dims)
+    return low
 
-    Both have ``vec_id`` and ``embedding``; a query does not find its own id.  Only vectors of the query's length are compared.
-    Of equal vectors the ``k + 1`` with the smallest ids are kept, as no others can be
-    among the ``k`` nearest.  Vectors and queries meet block by block, so a task holds one block of each.
+
+def learn_cells(points: DataFrame, cells: int) -> Tree:
+    """A tree with about ``cells`` cells, from a sample of the projections of ``points``."""
+    if cells < 2:
+        return 0
+
+    def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"low": list(projections(batch))})
+
+    wanted = cells * SAMPLED_PER_CELL
+    sample = points.where(unit_hash("vec_id") < wanted / points.count()).select("embedding", "dims")
+    rows = sample.mapInPandas(project, "low array<double>").collect()
+    return divide(np.array([r["low"] for r in rows]).reshape(-1, PROJECTIONS), cells)
+
+
+def in_cells(rows: DataFrame, tree: Tree) -> DataFrame:
+    """``(vec_id, embedding, dims, cell)``: ``rows`` with the cell they lie in.  If they have ``kth``, the squared distance of the
+    k-th best vector found there, they come once for every *other* cell that may hold a closer one."""
+    columns = ["vec_id", "embedding", "dims"]
+    others = "kth" in rows.columns
+    if isinstance(tree, int):
+        return rows.select(*columns, F.lit(0).alias("cell"))
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            low = projections(batch)
+            home = np.full(len(batch), -1)
+            for cell, inside in cells_near(tree, low):
+                home[inside] = cell
+                if not others:
+                    yield batch.iloc[inside][columns].assign(cell=cell)
+            if others:
+                for cell, close in cells_near(tree, low, reach(batch["kth"].to_numpy())):
+                    yield batch.iloc[close[home[close] != cell]][columns].assign(cell=cell)
+
+    return rows.mapInPandas(place, "vec_id long, embedding array<double>, dims int, cell int")
+
+
+def search_cells(points: DataFrame, asked: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """``(query_id, vec_id, score)``: the best ``points`` for each of ``asked`` in its cell; both as :func:`in_cells` gives them.
+
+    Cells with many vectors or queries are dealt into blocks, so a task holds one block of each.
     """
-    ship_package(vectors.sparkSession)
-    same = Window.partitionBy("embedding").orderBy("vec_id")
-    points = stored(usable(vectors).withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1).drop("copy"), "points")
-    asked = stored(usable(queries).dropDuplicates(["vec_id"]), "queries")
-    blocks = -(-points.count() // VECTORS_PER_BLOCK) or 1
-    parts = -(-asked.count() // QUERIES_PER_BLOCK) or 1
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = points.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")).withColumn("part", every(parts))
-    right = asked.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")).withColumn("block", every(blocks))
+    sizes = points.groupBy("dims", "cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    visits = asked.groupBy("dims", "cell").agg(F.ceil(F.count("*") / QUERIES_PER_BLOCK).alias("parts"))
+    cells = stored(sizes.join(visits, ["dims", "cell"]), "cells")
+
+    def one(count: str) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.col(count)).cast("int")
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count).cast("int") - 1))
+
+    left = points.join(cells, ["dims", "cell"]).withColumn("block", one("blocks")).withColumn("part", every("parts")).drop("blocks", "parts")
+    right = asked.join(cells.toDF(*cells.columns), ["dims", "cell"]).withColumn("part", one("parts")).withColumn("block", every("blocks")).drop("blocks", "parts")
 
     def meet(block: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
@@ -131,13 +237,37 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         lengths = np.sqrt((q**2).sum(axis=1))[who] * np.sqrt((x**2).sum(axis=1))[found]
         return pd.DataFrame({"query_id": asking[who], "vec_id": ids[found], "score": dots / lengths})
 
-    met = (
-        left.groupBy("dims", "block", "part")
-        .cogroup(right.groupBy("dims", "block", "part"))
-        .applyInPandas(meet, "query_id long, vec_id long, score double")
-    )
-    ranks = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id"))
-    return met.where("query_id != vec_id").withColumn("rank", ranks).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    key = ["dims", "cell", "block", "part"]
+    met = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(meet, "query_id long, vec_id long, score double")
+    return met.where("query_id != vec_id")
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, block_rows: int = VECTORS_PER_BLOCK) -> DataFrame:
+    """``(query_id, rank, vec_id, score)``: the ``k`` nearest ``vectors`` of each of ``queries``.
+
+    Both have ``vec_id`` and ``embedding``; a query does not find its own id.  Only vectors of the query's length are compared.
+    Of equal vectors the ``k + 1`` with the smallest ids are kept, as no others can be
+    among the ``k`` nearest.  A cell holds about ``block_rows`` vectors.
+    """
+    ship_package(vectors.sparkSession)
+    same = Window.partitionBy("embedding").orderBy("vec_id")
+    points = stored(usable(vectors).withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1).drop("copy"), "points")
+    asked = stored(usable(queries).dropDuplicates(["vec_id"]), "queries")
+    best_first = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+    tree = learn_cells(points, min(CELLS, -(-points.count() // block_rows)))
+    placed, at_home = in_cells(points, tree), in_cells(asked, tree)
+    if isinstance(tree, int):
+        found = search_cells(placed, at_home, k, block_rows)
+    else:
+        placed = stored(placed, "points_in_cells")
+        found = stored(search_cells(placed, stored(at_home, "queries_in_cells"), k, block_rows), "found_at_home")
+        kth = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") == k)
+        bounds = kth.select(F.col("query_id").alias("vec_id"), F.greatest(2 - 2 * F.col("score"), F.lit(1e-12)).alias("kth"))
+        open_queries = asked.join(bounds, "vec_id", "left").fillna(float("inf"), ["kth"])
+        elsewhere = stored(in_cells(open_queries, tree), "visits")
+        found = found.unionByName(search_cells(placed, elsewhere, k, block_rows))
+    ranked = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
