@@ -16,7 +16,9 @@ max (also of structs, which gives "value of the latest row" as ``max(struct(orde
 
 from __future__ import annotations
 
+import itertools
 import math
+import statistics
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -48,15 +50,18 @@ def _combine(kind: str, before: Column, within: Column) -> Column:
 
 
 def chunk_span_for(df: DataFrame, span: str, target_rows: int = 1 << 20) -> int:
-    """A chunk width in ``span`` units giving about ``target_rows`` rows per chunk.
+    """A chunk width in ``span`` units giving about ``target_rows`` rows per chunk where rows lie as densely as they mostly do.
 
-    Meant for a raw table column (a cheap scan of one column); returns at least 1.
+    The density is taken between twentieths of the rows, so a few stray values far from the others don't widen the
+    chunks.  Meant for a raw table column (a cheap scan of one column); returns at least 1.
     """
-    row = df.agg(F.min(span).alias("lo"), F.max(span).alias("hi"), F.count(span).alias("n")).first()
-    if row is None or row["n"] == 0:
+    parts = 20
+    edges = F.percentile_approx(span, [i / parts for i in range(parts + 1)], 1000)
+    row = df.agg(edges.alias("edges"), F.count(span).alias("n")).first()
+    widths = [int(b) - int(a) for a, b in itertools.pairwise(row["edges"] or []) if b > a]
+    if not widths:
         return 1
-    width = int(row["hi"]) - int(row["lo"]) + 1
-    return max(1, math.ceil(width * target_rows / int(row["n"])))
+    return max(1, math.ceil(statistics.median(widths) * parts * target_rows / int(row["n"])))
 
 
 def keyed_prefix(

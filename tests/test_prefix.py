@@ -37,3 +37,5 @@ def test_chunk_span_for(spark):
     df = spark.range(0, 1000).withColumnRenamed("id", "seq")
     assert chunk_span_for(df, "seq", target_rows=100) == 100
     assert chunk_span_for(df.where("seq < 0"), "seq") == 1
+    stray = df.union(spark.createDataFrame([(-(10**15),), (10**15,)], "seq long"))
+    assert chunk_span_for(stray, "seq", target_rows=100) <= 110
