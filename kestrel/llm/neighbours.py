@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kestrel.llm.common import stored, unit_hash
 from kestrel.session import ship_package
@@ -107,10 +108,11 @@ def cells_near(tree: Tree, points: np.ndarray, within: np.ndarray | None = None)
             todo.append((child, rows[near], moved[near]))
 
 
-def search(vectors: np.ndarray, queries: np.ndarray, k: int, own: np.ndarray) -> np.ndarray:
+def search(vectors: np.ndarray, queries: np.ndarray, k: int, own: np.ndarray, kth: np.ndarray) -> np.ndarray:
     """For each query the rows of its ``k`` nearest ``vectors`` by cosine, -1 where there are fewer.
 
-    ``own`` is the row that a query may not find, or -1.
+    ``own`` is the row that a query may not find, or -1.  ``kth`` is the squared distance of the k-th best vector that a
+    query has found elsewhere, or infinite; vectors further away may be left out.
     """
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     asked = queries / np.linalg.norm(queries, axis=1, keepdims=True)
@@ -126,8 +128,8 @@ def search(vectors: np.ndarray, queries: np.ndarray, k: int, own: np.ndarray) ->
     active = np.arange(len(asked))
     for step in range(len(leaves)):
         leaf = order[active, step]
-        kth = np.maximum(2 - 2 * best[active].min(axis=1), 1e-12)
-        going = ~(chi_square(bounds[active, leaf] / kth) >= CONFIDENCE)
+        limit = np.minimum(np.maximum(2 - 2 * best[active].min(axis=1), 1e-12), kth[active])
+        going = ~(chi_square(bounds[active, leaf] / limit) >= CONFIDENCE)
         active, leaf = active[going], leaf[going]
         if not len(active):
             break
@@ -181,13 +183,11 @@ def learn_cells(points: DataFrame, cells: int) -> Tree:
     return divide(np.array([r["low"] for r in rows]).reshape(-1, PROJECTIONS), cells)
 
 
-def in_cells(rows: DataFrame, tree: Tree) -> DataFrame:
-    """``(vec_id, embedding, dims, cell)``: ``rows`` with the cell they lie in.  If they have ``kth``, the squared distance of the
-    k-th best vector found there, they come once for every *other* cell that may hold a closer one."""
-    columns = ["vec_id", "embedding", "dims"]
-    others = "kth" in rows.columns
+def in_cells(rows: DataFrame, tree: Tree, others: bool = False) -> DataFrame:
+    """``rows`` with the ``cell`` they lie in.  With ``others`` they come once for every other cell that may hold a vector
+    closer than ``kth``, the squared distance of the k-th best one found so far."""
     if isinstance(tree, int):
-        return rows.select(*columns, F.lit(0).alias("cell"))
+        return rows.withColumn("cell", F.lit(0))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -195,13 +195,13 @@ def in_cells(rows: DataFrame, tree: Tree) -> DataFrame:
             home = np.full(len(batch), -1)
             for cell, inside in cells_near(tree, low):
                 home[inside] = cell
-                if not others:
-                    yield batch.iloc[inside][columns].assign(cell=cell)
-            if others:
-                for cell, close in cells_near(tree, low, reach(batch["kth"].to_numpy())):
-                    yield batch.iloc[close[home[close] != cell]][columns].assign(cell=cell)
+            if not others:
+                yield batch.assign(cell=home)
+                continue
+            for cell, close in cells_near(tree, low, reach(batch["kth"].to_numpy())):
+                yield batch.iloc[close[home[close] != cell]].assign(cell=cell)
 
-    return rows.mapInPandas(place, "vec_id long, embedding array<double>, dims int, cell int")
+    return rows.mapInPandas(place, T.StructType([*rows.schema, T.StructField("cell", T.IntegerType())]))
 
 
 def search_cells(points: DataFrame, asked: DataFrame, k: int, block_rows: int) -> DataFrame:
@@ -230,7 +230,7 @@ def search_cells(points: DataFrame, asked: DataFrame, k: int, block_rows: int) -
         ids, asking = block["vec_id"].to_numpy(), part["vec_id"].to_numpy()
         row_of = pd.Series(np.arange(len(ids)), index=ids)
         row_of = row_of[~row_of.index.duplicated()]
-        rows = search(x, q, min(k + SPARE, len(x)), row_of.reindex(asking, fill_value=-1).to_numpy())
+        rows = search(x, q, min(k + SPARE, len(x)), row_of.reindex(asking, fill_value=-1).to_numpy(), part["kth"].to_numpy())
         who, column = np.nonzero(rows >= 0)
         found = rows[who, column]
         dots = (q[who] * x[found]).sum(axis=1)
@@ -252,7 +252,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, block_rows: int
     ship_package(vectors.sparkSession)
     same = Window.partitionBy("embedding").orderBy("vec_id")
     points = stored(usable(vectors).withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1).drop("copy"), "points")
-    asked = stored(usable(queries).dropDuplicates(["vec_id"]), "queries")
+    asked = stored(usable(queries).dropDuplicates(["vec_id"]).withColumn("kth", F.lit(float("inf"))), "queries")
     best_first = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     tree = learn_cells(points, min(CELLS, -(-points.count() // block_rows)))
     placed, at_home = in_cells(points, tree), in_cells(asked, tree)
@@ -263,8 +263,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, block_rows: int
         found = stored(search_cells(placed, stored(at_home, "queries_in_cells"), k, block_rows), "found_at_home")
         kth = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") == k)
         bounds = kth.select(F.col("query_id").alias("vec_id"), F.greatest(2 - 2 * F.col("score"), F.lit(1e-12)).alias("kth"))
-        open_queries = asked.join(bounds, "vec_id", "left").fillna(float("inf"), ["kth"])
-        elsewhere = stored(in_cells(open_queries, tree), "visits")
+        open_queries = asked.drop("kth").join(bounds, "vec_id", "left").fillna(float("inf"), ["kth"])
+        elsewhere = stored(in_cells(open_queries, tree, others=True), "visits")
         found = found.unionByName(search_cells(placed, elsewhere, k, block_rows))
     ranked = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
