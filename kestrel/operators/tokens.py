@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -49,19 +50,20 @@ def _frequent_items(counters: int):
     return summarize
 
 
-def heavy_tokens(tokens: DataFrame, k: int = 100, min_share: float = 0.001, counters: int = 1000) -> DataFrame:
+def heavy_tokens(tokens: DataFrame, k: int = 100, min_share: float = 0.001, counters: int | None = None) -> DataFrame:
     """The most frequent tokens in bounded memory: ``(token, estimate DOUBLE)``, at most ``k``.
 
-    Misra-Gries summaries per partition nominate candidates (at most ``counters`` each); the
-    candidates are then counted exactly in one more pass and kept when their count reaches
-    ``min_share`` of all tokens.  Every token above a share of ``1 / (counters + 1)`` is found.
+    Misra-Gries summaries of at most ``counters`` tokens per partition (default ``2 / min_share``) are added up.  A
+    token's weight falls short of its count by at most ``1 / (counters + 1)`` of all tokens, so those that can reach
+    ``min_share`` are known: by default at most ``2 / min_share``, however many partitions there are.  They are then counted
+    exactly in one more pass.
     """
     ship_package(tokens.sparkSession)
+    counters = counters or math.ceil(2 / min_share)
     only = tokens.select("token")
     total = only.count()
-    candidates = (
-        only.mapInPandas(_frequent_items(counters), "token string, weight long").select("token").distinct()
-    )
+    weights = only.mapInPandas(_frequent_items(counters), "token string, weight long").groupBy("token").agg(F.sum("weight").alias("weight"))
+    candidates = weights.where(F.col("weight") >= total * (min_share - 1 / (counters + 1))).select("token")
     counted = only.join(candidates, "token", "left_semi").groupBy("token").agg(F.count("*").alias("n"))
     return (
         counted.where(F.col("n") >= F.lit(total * min_share))

@@ -72,10 +72,10 @@ def total_ratings_report(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def ratings_per_user_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ratings per user 1..W (zeros included), written as one file in user order."""
+    """Ratings per user 1..W (zeros included), written as text in user order."""
     out = _out(spark, out_dir, "ratings_per_user_report")
     report = sinks.materialize(R.ratings_per_user(_parsed(spark, data_dir)), f"{out}/table")
-    sinks.sink_single_sorted(report, f"{out}/text", ["user_id"])
+    sinks.sink_sorted(report, f"{out}/text", ["user_id"])
     return report
 
 
@@ -148,7 +148,7 @@ def reports_from_text(spark: SparkSession, text_dir: str, out_dir: str) -> DataF
     raters = R.top_raters(parsed).select("title", F.array_join(F.col("user_ids").cast("array<string>"), ",").alias("users"))
     sinks.sink_delimited(raters, f"{out_dir}/top_raters")
     sinks.sink_single_sorted(R.total_ratings(parsed), f"{out_dir}/total_ratings", ["n"])
-    sinks.sink_single_sorted(R.ratings_per_user(parsed), f"{out_dir}/ratings_per_user", ["user_id"])
+    sinks.sink_sorted(R.ratings_per_user(parsed), f"{out_dir}/ratings_per_user", ["user_id"])
     sinks.sink_delimited(R.movie_similarity(movies), f"{out_dir}/movie_similarity")
     names = ("top_raters", "total_ratings", "ratings_per_user", "movie_similarity")
     written = [scan_lines(spark, f"{out_dir}/{name}").select(F.lit(name).alias("report"), F.col("value").alias("line")) for name in names]

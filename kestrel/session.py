@@ -54,11 +54,6 @@ def remove_path(spark: SparkSession, path: str) -> None:
     jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable in this session."""
-    work_root(spark)
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per SparkContext).
 

@@ -44,6 +44,11 @@ def sink_single_sorted(df: DataFrame, path: str, order_by: Sequence[str], sep: s
     delimited_lines(ordered, sep).write.mode("overwrite").text(path)
 
 
+def sink_sorted(df: DataFrame, path: str, order_by: Sequence[str], sep: str = ",") -> None:
+    """Write a report of any size in key order: each part file is sorted and goes on where the one before it ends."""
+    delimited_lines(df.orderBy(*order_by), sep).write.mode("overwrite").text(path)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as a typed Parquet table, replacing earlier output at ``path``."""
     df.write.mode("overwrite").parquet(path)

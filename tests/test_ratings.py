@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import ratings as R
 from kestrel.operators import tokens as TK
 from kestrel.plans import ratings as P
+from kestrel.sources.sinks import sink_sorted
 from kestrel.sources.text import parse_rating_lines
 from tests.conftest import folder_path
 from tests.oracle import check_against_sql
@@ -274,3 +276,24 @@ def test_withheld_ratings_change_no_recommendation(spark):
         wide = R.withhold(parse_rating_lines(lines.repartition(4, "line")))
         got.append(sorted(tuple(r) for r in R.recommendations(wide, n=5, rank=3, iterations=3).collect()))
     assert got[0] == got[1] and len(got[0]) == 60
+
+
+def test_sorted_report_has_ordered_parts(spark, tmp_dir):
+    """Large reports come as several files, whose lines in file order are in key order."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sink_sorted(spark.range(5000).select((F.col("id") * 37 % 5000).alias("user_id"), "id"), tmp_dir, ["user_id"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = sorted(Path(tmp_dir).glob("part-*"))
+    users = [int(line.split(",")[0]) for f in files for line in f.read_text().splitlines()]
+    assert len(files) > 1 and users == list(range(5000))
+
+
+def test_frequent_tokens_over_many_partitions(spark):
+    """Tokens spread thinly over every partition are found, and rare ones are no candidates."""
+    rows = spark.range(20_000, numPartitions=40).select(
+        F.when(F.col("id") % 20 == 0, "often").when(F.col("id") % 50 == 1, "sometimes").otherwise(F.col("id").cast("string")).alias("token")
+    )
+    got = {r.token: r.estimate for r in TK.heavy_tokens(rows, min_share=0.01).collect()}
+    assert got == {"often": 1000.0, "sometimes": 400.0}
