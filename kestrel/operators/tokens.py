@@ -64,7 +64,8 @@ def heavy_tokens(tokens: DataFrame, k: int = 100, min_share: float = 0.001, coun
     total = only.count()
     weights = only.mapInPandas(_frequent_items(counters), "token string, weight long").groupBy("token").agg(F.sum("weight").alias("weight"))
     candidates = weights.where(F.col("weight") >= total * (min_share - 1 / (counters + 1))).select("token")
-    counted = only.join(candidates, "token", "left_semi").groupBy("token").agg(F.count("*").alias("n"))
+    # The few candidates go to the tokens: a shuffle would send all copies of a frequent token to one task.
+    counted = only.join(F.broadcast(candidates), "token", "left_semi").groupBy("token").agg(F.count("*").alias("n"))
     return (
         counted.where(F.col("n") >= F.lit(total * min_share))
         .orderBy(F.desc("n"), "token")

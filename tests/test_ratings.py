@@ -297,3 +297,15 @@ def test_frequent_tokens_over_many_partitions(spark):
     )
     got = {r.token: r.estimate for r in TK.heavy_tokens(rows, min_share=0.01).collect()}
     assert got == {"often": 1000.0, "sometimes": 400.0}
+
+
+def test_frequent_tokens_are_not_shuffled(spark):
+    """All copies of a frequent token would meet in one task; the few candidates go to the tokens instead."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = TK.heavy_tokens(spark.range(1000).select(F.when(F.col("id") % 2 == 0, "often").otherwise("also").alias("token")))
+        assert [tuple(r) for r in found.collect()] == [("also", 500.0), ("often", 500.0)]
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
