@@ -309,3 +309,16 @@ def test_frequent_tokens_are_not_shuffled(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def _made_up_movies(spark, n, users=40):
+    rng = random.Random(3)
+    lines = [",".join([f"Made-up movie number {i}", *(rng.choice(["", "", "1", "4"]) for _ in range(users))]) for i in range(n)]
+    return lines_df(spark, lines)
+
+
+def test_similarity_ships_packed_blocks(spark):
+    """Every block meets every other one, so what is shuffled holds no array of cells for each movie."""
+    pairs = R.movie_similarity(parse_rating_lines(_made_up_movies(spark, 50)), include_zero=False, block_rows=10)
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert "rows" in plan and "ratings" not in plan
