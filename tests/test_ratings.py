@@ -322,3 +322,11 @@ def test_similarity_ships_packed_blocks(spark):
     pairs = R.movie_similarity(parse_rating_lines(_made_up_movies(spark, 50)), include_zero=False, block_rows=10)
     plan = pairs._jdf.queryExecution().optimizedPlan().toString()
     assert "rows" in plan and "ratings" not in plan
+
+
+def test_best_pairs_come_without_the_others(spark):
+    wide = parse_rating_lines(_made_up_movies(spark, 60))
+    pairs = R.movie_similarity(wide, include_zero=False, block_rows=100)
+    best = R.movie_similarity(wide, include_zero=False, block_rows=7, best_only=True)
+    assert sorted(R.most_similar(best).collect()) == sorted(R.most_similar(pairs).collect())
+    assert best.count() < pairs.count() / 5
