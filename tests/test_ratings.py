@@ -330,3 +330,8 @@ def test_best_pairs_come_without_the_others(spark):
     best = R.movie_similarity(wide, include_zero=False, block_rows=7, best_only=True)
     assert sorted(R.most_similar(best).collect()) == sorted(R.most_similar(pairs).collect())
     assert best.count() < pairs.count() / 5
+
+
+def test_sampled_similarity_ships_packed_blocks(spark):
+    wide = parse_rating_lines(_made_up_movies(spark, 50))
+    assert "ratings" not in R.sampled_similarity(wide, fraction=0.5, block_rows=10)._jdf.queryExecution().optimizedPlan().toString()
