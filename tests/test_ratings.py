@@ -335,3 +335,13 @@ def test_best_pairs_come_without_the_others(spark):
 def test_sampled_similarity_ships_packed_blocks(spark):
     wide = parse_rating_lines(_made_up_movies(spark, 50))
     assert "ratings" not in R.sampled_similarity(wide, fraction=0.5, block_rows=10)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def _bytes_per_line(spark, folder):
+    return sum(f.stat().st_size for f in Path(folder).glob("part-*")) / spark.read.text(folder).count()
+
+
+def test_pair_report_is_compressed(spark, tmp_dir):
+    _made_up_movies(spark, 300).write.parquet(f"{tmp_dir}/in/rating_lines.parquet")
+    P.movie_similarity_report(spark, f"{tmp_dir}/in", out_dir=f"{tmp_dir}/out")
+    assert _bytes_per_line(spark, f"{tmp_dir}/out/text") < 10
