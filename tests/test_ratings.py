@@ -345,3 +345,9 @@ def test_pair_report_is_compressed(spark, tmp_dir):
     _made_up_movies(spark, 300).write.parquet(f"{tmp_dir}/in/rating_lines.parquet")
     P.movie_similarity_report(spark, f"{tmp_dir}/in", out_dir=f"{tmp_dir}/out")
     assert _bytes_per_line(spark, f"{tmp_dir}/out/text") < 10
+
+
+def test_pair_report_from_text_is_compressed(spark, tmp_dir):
+    _made_up_movies(spark, 300).select("line").write.text(f"{tmp_dir}/in")
+    P.reports_from_text(spark, f"{tmp_dir}/in", f"{tmp_dir}/out")
+    assert _bytes_per_line(spark, f"{tmp_dir}/out/movie_similarity") < 10
