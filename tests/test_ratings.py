@@ -324,6 +324,11 @@ def test_similarity_ships_packed_blocks(spark):
     assert "rows" in plan and "ratings" not in plan
 
 
+def test_sampled_similarity_ships_packed_blocks(spark):
+    wide = parse_rating_lines(_made_up_movies(spark, 50))
+    assert "ratings" not in R.sampled_similarity(wide, fraction=0.5, block_rows=10)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_best_pairs_come_without_the_others(spark):
     wide = parse_rating_lines(_made_up_movies(spark, 60))
     pairs = R.movie_similarity(wide, include_zero=False, block_rows=100)
@@ -332,11 +337,6 @@ def test_best_pairs_come_without_the_others(spark):
     assert best.count() < pairs.count() / 5
 
 
-def test_sampled_similarity_ships_packed_blocks(spark):
-    wide = parse_rating_lines(_made_up_movies(spark, 50))
-    assert "ratings" not in R.sampled_similarity(wide, fraction=0.5, block_rows=10)._jdf.queryExecution().optimizedPlan().toString()
-
-
 def _bytes_per_line(spark, folder):
     return sum(f.stat().st_size for f in Path(folder).glob("part-*")) / spark.read.text(folder).count()
 
@@ -351,3 +351,12 @@ def test_pair_report_from_text_is_compressed(spark, tmp_dir):
     _made_up_movies(spark, 300).select("line").write.text(f"{tmp_dir}/in")
     P.reports_from_text(spark, f"{tmp_dir}/in", f"{tmp_dir}/out")
     assert _bytes_per_line(spark, f"{tmp_dir}/out/movie_similarity") < 10
+
+
+def test_blank_cells_are_not_shuffled(spark):
+    """A movie's factors join its row, and those of the users go to the cells."""
+    wide = parse_rating_lines(_made_up_movies(spark, 50))
+    for found in (R.rating_prediction(wide, rank=2, iterations=2), R.recommendations(wide, rank=2, iterations=2)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        above, below = plan.split("Generate", 1)
+        assert "SortMergeJoin" not in above and "BroadcastHashJoin" in above and "Join" in below
