@@ -34,14 +34,20 @@ def stream_source_keyed(spark: SparkSession, fmt: str, options: dict[str, str],
 
 
 def stream_sink_keyed(
-    df: DataFrame, fmt: str, options: dict[str, str], checkpoint: str, path: str | None = None, until_read: bool = False
+    df: DataFrame,
+    fmt: str,
+    options: dict[str, str],
+    checkpoint: str,
+    path: str | None = None,
+    until_read: bool = False,
+    keep_seq: bool = False,
 ) -> StreamingQuery:
     """Append ``df``'s ``key`` and ``value`` as strings to ``fmt`` (``kafka`` or files).
 
-    Files have no offsets, so they also keep ``seq`` if ``df`` has it.  With ``until_read`` the query ends once it
+    Files have no offsets; with ``keep_seq`` they also hold ``seq``, which puts their records in order.  With ``until_read`` the query ends once it
     has read all input at hand.
     """
-    order = ["seq"] if fmt != "kafka" and "seq" in df.columns else []
+    order = ["seq"] if keep_seq and fmt != "kafka" else []
     out = df.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"), *order)
     writer = out.writeStream.format(fmt).outputMode("append").options(**options).option("checkpointLocation", checkpoint)
     if until_read:

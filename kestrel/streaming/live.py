@@ -193,7 +193,7 @@ def publish_alerts(spark: SparkSession, moves: DataFrame, capacities: DataFrame,
     parsed = parse_capacities(timed.select("seq", F.col("key").alias("room"), F.col("value").alias("capacity"), "at"), keep=("at",))
     set_up = parsed.select("room", "seq", F.lit(1).alias("step"), F.lit(0).alias("delta"), "capacity", "at")
     alerts = moved.unionByName(set_up).groupBy("room").transformWithState(WatchRoom(), "key string, value string, seq long", "Append", "EventTime")
-    run_stateful(spark, lambda: stream_sink_keyed(alerts, "parquet", {}, checkpoint, topic, until_read=True))
+    run_stateful(spark, lambda: stream_sink_keyed(alerts, "parquet", {}, checkpoint, topic, until_read=True, keep_seq=True))
 
 
 def alerts_between_topics(
