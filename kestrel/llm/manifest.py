@@ -64,7 +64,7 @@ def build(leaves: DataFrame, order: Sequence[str], name: str) -> Forest:
         nodes.append(level)
         roots = roots.unionByName(level.where("width = 1").select("tree", "digest", F.lit(len(nodes)).alias("height")))
         widest = -(-widest // FANOUT)
-    return Forest(rows.drop("group_rows"), nodes, roots)
+    return Forest(rows.drop("group_rows"), nodes, stored(roots, f"{name}_roots"))
 
 
 def descend(forest: Forest, starts: DataFrame, requests: DataFrame) -> DataFrame:
@@ -77,9 +77,9 @@ def descend(forest: Forest, starts: DataFrame, requests: DataFrame) -> DataFrame
     digit = F.expr(f"int(position % {FANOUT})")
     parent = F.expr(f"position div {FANOUT}")
     wanted = [requests]
-    for k in range(1, len(forest.nodes)):
+    for _ in forest.nodes[1:]:
         above = wanted[-1].select("tree", parent.alias("position")).distinct()
-        wanted.append(stored(above, "requested_nodes") if k == 1 else above)
+        wanted.append(stored(above, "requested_nodes"))
 
     def beginning(height: int) -> DataFrame:
         return starts.where(F.col("height") == height).select("tree", F.lit(0).cast("long").alias("position"), "digest", "segments")
@@ -95,7 +95,8 @@ def descend(forest: Forest, starts: DataFrame, requests: DataFrame) -> DataFrame
     for height in range(len(forest.nodes), 1, -1):
         ways = wanted[height - 1].withColumn("_node", parent).join(opened(reached, height), ["tree", "_node"])
         followed = ways.select("tree", "position", F.get("children", digit).alias("digest"), F.concat("segments", step).alias("segments"))
-        reached = followed.unionByName(beginning(height - 1))
+        # Each level is written, so that no plan grows with the height of the trees.
+        reached = stored(followed, "followed_nodes").unionByName(beginning(height - 1))
     lone = beginning(0).select("tree", F.col("position").alias("_node"), F.array("digest").alias("children"), "segments", F.lit(True).alias("_lone"))
     last = opened(reached, 1).withColumn("_lone", F.lit(False)).unionByName(lone) if forest.nodes else lone
     found = requests.withColumn("_node", parent).join(last, ["tree", "_node"], "left")
@@ -147,7 +148,7 @@ def prove(manifest: Manifest, requests: DataFrame) -> DataFrame:
     ways = descend(manifest.over_langs, first, manifest.over_langs.leaves.drop("digest"))
     starts = manifest.by_lang.roots.join(ways.select(F.col("lang").alias("tree"), "segments"), "tree")
     subroots = manifest.by_lang.roots.select("tree", F.col("digest").alias("subroot"))
-    return descend(manifest.by_lang, starts, requests).join(subroots, "tree", "left")
+    return descend(manifest.by_lang, stored(starts, "manifest_starts"), requests).join(subroots, "tree", "left")
 
 
 def audit(manifest: Manifest, documents: DataFrame) -> DataFrame:
