@@ -1,11 +1,9 @@
 """Graph operators: distinct edges, connected components and clustering comparison.
 
-Components use the alternating large-star / small-star rounds of Kiveris et al. (SoCC 2014):
-each round is one aggregation and one join over the edge set, oriented from the larger to the
-smaller endpoint, and the edge set shrinks to one star per component.  Labels are the smallest
-vertex of each component, in signed order.  The lineage is cut every round with a reliable
-table written to the session's shared work folder (the previous round's table is removed),
-and the loop runs to the fixed point.
+Components are found by contraction (Bögeholz, Brand and Todor, ICDE 2020): every vertex moves to the one that comes first
+among itself and its neighbours in a random order, and the edges move along.  At least a quarter of the vertices is expected
+to be gone after each round, so all rounds together cost a few times the first one, however long the paths are.  Each
+round is written to the session's shared work folder.  Labels are the smallest vertex of each component, in signed order.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.session import fresh_dir, remove_path, ship_package
@@ -50,7 +48,7 @@ def link_roots(src: np.ndarray, dst: np.ndarray, n: int) -> np.ndarray:
 def linked_locally(edges: DataFrame) -> DataFrame:
     """``edges (src, dst)`` reduced, within each task and before any shuffle, to one edge per vertex: to the smallest vertex that
     the task's edges link it to.  Vertices and components stay the same, while a hub's many edges and long paths are gone
-    for the most part; a vertex that is the smallest itself gets a self-loop."""
+    for the most part; a vertex linked to no other gets a self-loop."""
     ship_package(edges.sparkSession)
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -62,7 +60,9 @@ def linked_locally(edges: DataFrame) -> DataFrame:
             if held and (batch is None or rows >= EDGES_AT_ONCE):
                 names, places = np.unique(np.concatenate(held), return_inverse=True)
                 places = places.reshape(-1, 2)
-                yield pd.DataFrame({"src": names, "dst": names[link_roots(places[:, 0], places[:, 1], len(names))]})
+                roots = link_roots(places[:, 0], places[:, 1], len(names))
+                needed = (roots != np.arange(len(names))) | (np.bincount(roots, minlength=len(names)) == 1)
+                yield pd.DataFrame({"src": names[needed], "dst": names[roots[needed]]})
                 held, rows = [], 0
 
     return edges.select("src", "dst").mapInPandas(link, "src long, dst long")
@@ -138,69 +138,63 @@ def spanning_forest(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> Dat
         links = links.where(F.col("a") != F.col("b")).select(*columns, "a", "b")
 
 
-def _large_star(e: DataFrame) -> DataFrame:
-    """Every edge ``(a, b)``, ``a > b``, becomes ``(a, m(b))`` with ``m(b)`` the smallest of ``b``
-    and its neighbours."""
-    m = e.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("mb"))
-    return e.join(m, "b", "left").select("a", F.coalesce("mb", "b").alias("b")).distinct()
+def _link_all(edges: DataFrame) -> DataFrame:
+    """``(vertex, component)`` for ``edges (src, dst)`` that one task can hold."""
 
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = [batch.to_numpy() for batch in batches]
+        if held:
+            names, places = np.unique(np.concatenate(held), return_inverse=True)
+            places = places.reshape(-1, 2)
+            yield pd.DataFrame({"vertex": names, "component": names[link_roots(places[:, 0], places[:, 1], len(names))]})
 
-def _small_star(e: DataFrame) -> DataFrame:
-    """Each vertex ``a`` with smaller neighbours ``N`` links ``a`` and all of ``N`` to ``min(N)``."""
-    mu = e.groupBy("a").agg(F.min("b").alias("mu"))
-    moved = e.join(mu, "a").select(F.col("b").alias("a"), F.col("mu").alias("b")).where(F.col("a") != F.col("b"))
-    return moved.unionByName(mu.select("a", F.col("mu").alias("b"))).distinct()
+    return edges.select("src", "dst").coalesce(1).mapInPandas(link, "vertex long, component long")
 
 
-def _is_star_forest(e: DataFrame) -> bool:
-    """True when every edge points at a root and every non-root has a single edge: one
-    aggregation of out- and in-degrees per vertex."""
-    degrees = e.select(F.col("a").alias("v"), F.lit(1).alias("o"), F.lit(0).alias("i")).unionByName(
-        e.select(F.col("b").alias("v"), F.lit(0).alias("o"), F.lit(1).alias("i"))
-    )
-    bad = (
-        degrees.groupBy("v")
-        .agg(F.sum("o").alias("o"), F.sum("i").alias("i"))
-        .where((F.col("o") > 1) | ((F.col("o") >= 1) & (F.col("i") >= 1)))
-    )
-    return bad.limit(1).count() == 0
+def _hosts(edges: DataFrame, turn: int) -> DataFrame:
+    """``(vertex, host)``: of each vertex and its neighbours, the one that comes first in an order drawn for this ``turn``."""
+    ends = F.array(F.struct(F.col("src").alias("vertex"), F.col("dst").alias("host")), F.struct(F.col("dst").alias("vertex"), F.col("src").alias("host")))
+
+    def place(vertex: str) -> Column:
+        return F.xxhash64(F.lit(turn), vertex)
+
+    first = edges.select(F.inline(ends)).groupBy("vertex").agg(F.min_by("host", place("host")).alias("host"))
+    return first.select("vertex", F.when(place("vertex") < place("host"), F.col("vertex")).otherwise(F.col("host")).alias("host"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_at_once: int | None = None) -> DataFrame:
     """``(vertex, component)`` for every vertex named by ``edges (src, dst)``.
 
     ``component`` is the smallest vertex id of the vertex's connected component.  Self-loops
     and repeated or reversed edges change nothing; a vertex seen only in a self-loop is its
-    own component.
+    own component.  Once at most ``edges_at_once`` edges are left (``EDGES_AT_ONCE`` if not given), one task links them.
     """
-    vertices = (
-        edges.select(F.col("src").alias("vertex")).unionByName(edges.select(F.col("dst").alias("vertex"))).distinct()
-    )
     spark = edges.sparkSession
+    ship_package(spark)
     scratch = fresh_dir(spark, "connected_components")
-
-    def cut(df: DataFrame, i: int) -> DataFrame:
-        """Write the round's edges as a table and read them back: a reliable lineage cut
-        computed once (a checkpoint would evaluate the round twice)."""
-        path = f"{scratch}/round={i}"
-        df.write.mode("overwrite").parquet(path)
-        if i > 0:
-            remove_path(spark, f"{scratch}/round={i - 1}")
-        return spark.read.parquet(path)
-
-    e = cut(
-        edges.where(F.col("src") != F.col("dst"))
-        .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
-        .distinct(),
-        0,
-    )
-    for i in itertools.count(1):
-        e = cut(_small_star(_large_star(e)), i)
-        if _is_star_forest(e):
-            break
-    return vertices.join(e.withColumnRenamed("a", "vertex"), "vertex", "left").select(
-        "vertex", F.coalesce("b", "vertex").alias("component")
-    )
+    edges_at_once = edges_at_once or EDGES_AT_ONCE
+    left = materialize(edges.select("src", "dst"), f"{scratch}/edges=0")
+    moves = []
+    while left.count() > edges_at_once:
+        i = len(moves)
+        hosts = materialize(_hosts(left, i), f"{scratch}/hosts={i}")
+        moves.append(hosts)
+        moved = left
+        for end in ("src", "dst"):
+            moved = moved.join(hosts.withColumnRenamed("vertex", end), end).drop(end).withColumnRenamed("host", end)
+        between = moved.where(F.col("src") != F.col("dst")).select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+        left = materialize(between.distinct(), f"{scratch}/edges={i + 1}")
+        remove_path(spark, f"{scratch}/edges={i}")
+    labels = _link_all(left)
+    if not moves:
+        return labels
+    for i in reversed(range(len(moves))):
+        # A host without edges to others has gathered its whole component.
+        above = materialize(labels, f"{scratch}/labels={i}").select(F.col("vertex").alias("host"), "component")
+        labels = moves[i].join(above, "host", "left").select("vertex", F.coalesce("component", "host").alias("component"))
+    labels = materialize(labels, f"{scratch}/labels")
+    smallest = labels.groupBy("component").agg(F.min("vertex").alias("smallest"))
+    return labels.join(smallest, "component").select("vertex", F.col("smallest").alias("component"))
 
 
 def component_sizes(labels: DataFrame, edges: DataFrame) -> DataFrame:

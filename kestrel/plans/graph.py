@@ -33,7 +33,7 @@ def distinct_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _components(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     edges = _edges(spark, data_dir).select("src", "dst")
-    return sinks.materialize(G.connected_components(sinks.materialize(G.linked_locally(edges), f"{out}/links")), f"{out}/table")
+    return sinks.materialize(G.connected_components(G.linked_locally(edges)), f"{out}/table")
 
 
 def connected_components_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

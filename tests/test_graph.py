@@ -55,6 +55,23 @@ def test_long_path_converges(spark):
     assert len(got) == 10_000 and set(got.values()) == {0}
 
 
+def test_contraction_matches_union_find(spark):
+    """A hub, a long path, random edges, self-loops and repeats, when a task may hold few edges."""
+    rng = random.Random(5)
+    edges = [(-1, k) for k in range(60)] + [(1000 + k, 1001 + k) for k in range(400)] + [(5, 5), (9999, 9999), (3, -1)]
+    edges += [(rng.randrange(200, 600), rng.randrange(200, 600)) for _ in range(250)]
+    table = spark.createDataFrame(edges, "src long, dst long").repartition(5)
+    got = G.connected_components(table, edges_at_once=40)
+    assert got.count() == got.select("vertex").distinct().count()
+    assert {r.vertex: r.component for r in got.collect()} == union_find_labels(edges)
+
+
+def test_contraction_shrinks_a_path(spark):
+    """Each round leaves fewer vertices, so the work of all rounds is in proportion to the edges."""
+    path = spark.range(4000).selectExpr("id AS src", "id + 1 AS dst")
+    assert G._hosts(path, 0).select("host").distinct().count() < 3000
+
+
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.integers(-6, 30), st.integers(-6, 30)), min_size=1, max_size=40))
 def test_matches_union_find(spark, edges):
