@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 _RATING_FIELD = r"^[+-]?[0-9]+\z"
 # An edge-list line: two signed 64-bit integers separated by white space.
 _WS = r"[ \t\r\n\f\u000B]"
+# Most lines hold two numbers that fit whatever their digits are; one look tells that.
+_SHORT_EDGE = rf"\A{_WS}*[+-]?[0-9]{{1,18}}{_WS}+[+-]?[0-9]{{1,18}}{_WS}*\z"
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -74,14 +76,15 @@ def parse_edge_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         & src.try_cast("bigint").isNotNull()
         & dst.try_cast("bigint").isNotNull()
     )
-    checked = lines.select("line_id", src.alias("_src"), dst.alias("_dst"), ok.alias("_ok")).where(
+    checked = lines.where(
         _fail_unless(
-            F.col("_ok"),
+            F.col(line_col).rlike(_SHORT_EDGE) | ok,
             F.concat(F.lit("malformed edge line, line_id "), F.col("line_id").cast("string")),
         )
     )
+    numbers = F.split(F.btrim(F.col(line_col), F.lit(" \t\r\n\f\v")), f"{_WS}+")
     return checked.select(
         "line_id",
-        F.col("_src").cast("bigint").alias("src"),
-        F.col("_dst").cast("bigint").alias("dst"),
+        F.element_at(numbers, 1).cast("bigint").alias("src"),
+        F.element_at(numbers, 2).cast("bigint").alias("dst"),
     )
