@@ -89,7 +89,7 @@ def first_links(src: np.ndarray, dst: np.ndarray, n: int) -> np.ndarray:
 
 
 def _without_closing_edges(links: DataFrame, edges_at_once: int) -> DataFrame:
-    """``links (line_id, src, dst, a, b)`` without those that close a cycle of earlier ones between the components ``a`` and ``b``,
+    """``links (line_id, a, b)`` without those that close a cycle of earlier ones between the components ``a`` and ``b``,
     as far as a task can see from ``edges_at_once`` of its rows."""
 
     def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -118,24 +118,21 @@ def spanning_forest(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> Dat
     spark = edges.sparkSession
     ship_package(spark)
     scratch = fresh_dir(spark, "spanning_forest")
-    columns = ["line_id", "src", "dst"]
-    links = edges.where(F.col("src") != F.col("dst")).select(*columns, F.col("src").alias("a"), F.col("dst").alias("b"))
+    links = edges.where(F.col("src") != F.col("dst")).select("line_id", F.col("src").alias("a"), F.col("dst").alias("b"))
     taken = []
     for i in itertools.count():
         links = materialize(_without_closing_edges(links, edges_at_once), f"{scratch}/links={i}")
         if links.count() <= edges_at_once:
-            last = _without_closing_edges(links.coalesce(1), edges_at_once + 1)
-            return reduce(DataFrame.unionByName, taken, last.select(*columns))
-        ends = links.select(F.explode(F.array("a", "b")).alias("component"), F.struct(*links.columns).alias("link"))
-        first = ends.groupBy("component").agg(F.min("link").alias("link")).select("link.*").distinct()
+            taken.append(_without_closing_edges(links.coalesce(1), edges_at_once + 1).select("line_id"))
+            return edges.join(reduce(DataFrame.unionByName, taken), "line_id", "left_semi").select("line_id", "src", "dst")
+        ends = F.array(F.struct(F.col("a").alias("src"), F.col("b").alias("dst")), F.struct(F.col("b").alias("src"), F.col("a").alias("dst")))
+        first = links.select("line_id", F.inline(ends)).groupBy("src").agg(F.min_by("dst", "line_id").alias("dst"), F.min("line_id").alias("line_id"))
         first = materialize(first, f"{scratch}/first={i}")
-        taken.append(first.select(*columns))
-        joined = materialize(
-            connected_components(linked_locally(first.select(F.col("a").alias("src"), F.col("b").alias("dst")))), f"{scratch}/joined={i}"
-        )
+        taken.append(first.select("line_id"))
+        joined = materialize(connected_components(first.select("src", "dst"), edges_at_once), f"{scratch}/joined={i}")
         for end in ("a", "b"):
             links = links.join(joined.withColumnRenamed("vertex", end), end).drop(end).withColumnRenamed("component", end)
-        links = links.where(F.col("a") != F.col("b")).select(*columns, "a", "b")
+        links = links.where(F.col("a") != F.col("b")).select("line_id", "a", "b")
 
 
 def _link_all(edges: DataFrame) -> DataFrame:
