@@ -253,3 +253,15 @@ def test_alerts_between_topics(spark, sf_small, tmp_dir):
     assert 0 < counts[0] < counts[1]
     sql = f"SELECT room, row_number() OVER (PARTITION BY room ORDER BY seq, step) AS nth, message FROM ({rooms.CAPACITY_ALERTS_SQL})"
     check_against_sql(result, sf_small, sql)
+
+
+def test_component_table_contracts_large_batches(spark, tmp_dir, monkeypatch):
+    """Micro-batches with more edges than one task may link, the second joining what the first left apart."""
+    from kestrel.operators import graph
+    from kestrel.streaming.graph import ComponentTable
+
+    monkeypatch.setattr(graph, "EDGES_AT_ONCE", 30)
+    table = ComponentTable(spark, tmp_dir)
+    for batch, edges in enumerate([[(2 * k, 2 * k + 1) for k in range(100)], [(2 * k + 1, 2 * k + 2) for k in range(99)]]):
+        table.add(spark.createDataFrame(edges, "src long, dst long"), batch)
+    assert {tuple(r) for r in table.labels().collect()} == {(v, 0) for v in range(200)}
