@@ -7,8 +7,10 @@ over both streams is the ``seq`` up to which both have been read, and what lies
 
 from __future__ import annotations
 
+from array import array
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +30,25 @@ def in_time(rows: DataFrame) -> DataFrame:
     return rows.withColumn("at", F.timestamp_millis(F.col("seq") + 1)).withWatermark("at", "0 seconds")
 
 
-def replace(state: ListState, rows: list[tuple]) -> None:
-    """Make ``rows`` the whole of ``state``, which may not hold an empty list."""
-    if rows:
-        state.put(rows)
-    else:
-        state.clear()
+#: Rows that a state takes in one call.
+ROWS_AT_ONCE = 10_000
+
+
+def append(state: ListState, rows: Iterable[tuple]) -> None:
+    """Add ``rows`` to ``state``, few at a time, as each call holds its rows in memory several times."""
+    rows = iter(rows)
+    while some := list(islice(rows, ROWS_AT_ONCE)):
+        state.appendList(some)
+
+
+def replace(state: ListState, rows: Iterable[tuple]) -> None:
+    """Make ``rows``, which may not come from ``state`` itself, the whole of ``state``."""
+    state.clear()
+    append(state, rows)
+
+
+#: Stands for the ``seq`` of no change.
+UNKNOWN = -(1 << 63)
 
 
 class JoinLatest(StatefulProcessor):
@@ -49,19 +64,30 @@ class JoinLatest(StatefulProcessor):
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         passed = timerValues.getCurrentWatermarkInMs() - 1
-        new = list(rows)
-        values = sorted([tuple(v) for v in self.values.get()] + [(r.seq, r.value) for r in new if r.value is not None])
-        times = [seq for seq, _ in values]
-        still_open = []
-        for seq, record, known in [*(tuple(o) for o in self.open.get()), *((r.seq, r.record, None) for r in new if r.value is None)]:
+        changes = [tuple(v) for v in self.values.get()]
+        # A busy key has many records, so they are held in columns.
+        at, records, known = array("q"), [], array("q")
+        for seq, record, value_seq in self.open.get():
+            at.append(seq)
+            records.append(record)
+            known.append(UNKNOWN if value_seq is None else value_seq)
+        for r in rows:
+            if r.value is not None:
+                changes.append((r.seq, r.value))
+                continue
+            at.append(r.seq)
+            records.append(r.record)
+            known.append(UNKNOWN)
+        changes.sort()
+        times = [seq for seq, _ in changes]
+        for i, seq in enumerate(at):
             latest = bisect_right(times, seq) - 1
-            if latest >= 0 and times[latest] != known:
-                known = times[latest]
-                yield Row(key=key[0], seq=seq, record=record, value=values[latest][1], value_seq=known)
-            if seq > passed:
-                still_open.append((seq, record, known))
-        replace(self.open, still_open)
-        replace(self.values, values[max(0, bisect_right(times, passed) - 1) :])
+            if latest >= 0 and times[latest] != known[i]:
+                known[i] = times[latest]
+                yield Row(key=key[0], seq=seq, record=records[i], value=changes[latest][1], value_seq=times[latest])
+        still_open = (i for i, seq in enumerate(at) if seq > passed)
+        replace(self.open, ((at[i], records[i], None if known[i] == UNKNOWN else known[i]) for i in still_open))
+        replace(self.values, changes[max(0, bisect_right(times, passed) - 1) :])
 
     def close(self) -> None:
         pass
@@ -145,7 +171,7 @@ class WatchRoom(StatefulProcessor):
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         new = [(r.seq, r.step, r.delta, r.capacity) for r in rows]
-        self.waiting.appendList(new)
+        append(self.waiting, new)
         self.handle.registerTimer(min(new)[0] + 1)
         return iter(())
 

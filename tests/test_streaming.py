@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from kestrel.plans import audit, graph, keyed, rooms
@@ -255,6 +257,51 @@ def test_alerts_between_topics(spark, sf_small, tmp_dir):
     check_against_sql(result, sf_small, sql)
 
 
+class HeldList:
+    """A list state that notes how many rows it takes at once."""
+
+    def __init__(self):
+        self.rows, self.most = [], 0
+
+    def get(self):
+        return iter(self.rows)
+
+    def clear(self):
+        self.rows = []
+
+    def appendList(self, rows):
+        self.most = max(self.most, len(rows))
+        self.rows = self.rows + rows
+
+    put = appendList
+
+
+def test_busy_key_takes_little_memory():
+    """What a busy room's moves take beside the state itself does not include the rows as they came."""
+    n = 60_000
+
+    class Time:
+        @staticmethod
+        def getCurrentWatermarkInMs():
+            return 0
+
+    def rows():
+        yield Row(key="r", seq=0, record=None, value=7, at=None)
+        for i in range(n):
+            yield Row(key="r", seq=i + 1, record="s", value=None, at=None)
+
+    join = live.JoinLatest()
+    join.values, join.open = HeldList(), HeldList()
+    answers = join.handleInputRows(("r",), rows(), Time)
+    tracemalloc.start()
+    assert next(answers).value == 7
+    held = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert held < 100 * n
+    assert sum(1 for _ in answers) == n - 1
+    assert len(join.open.rows) == n and join.open.most <= live.ROWS_AT_ONCE
+
+
 def test_component_table_contracts_large_batches(spark, tmp_dir, monkeypatch):
     """Micro-batches with more edges than one task may link, the second joining what the first left apart."""
     from kestrel.operators import graph
