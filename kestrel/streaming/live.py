@@ -7,12 +7,15 @@ over both streams is the ``seq`` up to which both have been read, and what lies
 
 from __future__ import annotations
 
+import json
 from array import array
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, GroupedData, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -137,60 +140,130 @@ def moves_with_capacity_stream(
 
 CHANGES = "room string, seq long, step int, delta int, capacity int, at timestamp"
 
+#: Groups that students, and rooms, are dealt to: an access to the state costs far more than a record does, so it serves a
+#: whole group.  A checkpoint holds state by group, so the number must stay.
+GROUPS = 1024
 
-class FollowStudent(StatefulProcessor):
-    """For one student, what each move changes: one fewer in the room left (step 0), one more in the room entered (step 1)."""
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.room = handle.getValueState("room", "room string")
+def grouped(rows: DataFrame, name: str) -> GroupedData:
+    return rows.withColumn("group", F.pmod(F.xxhash64(name), F.lit(GROUPS))).groupBy("group")
 
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        known = self.room.get()
-        room = known[0] if known else None
-        for r in sorted(rows, key=lambda r: r.seq):
-            if room is not None:
-                yield Row(room=room, seq=r.seq, step=0, delta=-1, capacity=None, at=r.at)
-            room = r.value
-            yield Row(room=room, seq=r.seq, step=1, delta=1, capacity=None, at=r.at)
-        self.room.update((room,))
+
+class FollowStudents(StatefulProcessor):
+    """For a group of students, what each move changes: one fewer in the room left (step 0), one more in the room entered (step 1).
+
+    State: a JSON object of each student's room.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.rooms = handle.getValueState("rooms", "rooms string")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        known = self.rooms.get()
+        rooms = json.loads(known[0]) if known else {}
+        moves = pd.concat(list(rows)).sort_values("seq", kind="stable", ignore_index=True)
+        left = []
+        for student, room in zip(moves["key"], moves["value"]):
+            left.append(rooms.get(student))
+            rooms[student] = room
+        changed = [pd.Series(left, dtype=object).dropna(), moves["value"].astype(object).dropna()]
+        room, step = pd.concat(changed), np.repeat([0, 1], [len(c) for c in changed])
+        seq = moves["seq"].to_numpy()[room.index]
+        at = pd.to_datetime(seq + 1, unit="ms", utc=True)
+        yield pd.DataFrame({"room": room.to_numpy(), "seq": seq, "step": step, "delta": 2 * step - 1, "capacity": None, "at": at})
+        self.rooms.update((json.dumps(rooms, ensure_ascii=False),))
 
     def close(self) -> None:
         pass
 
 
-class WatchRoom(StatefulProcessor):
-    """For one room, an alert after each change that leaves it over capacity, and ``OK`` when it is exactly full again.
+#: A change as the state holds it: the room's place in its group, twice ``seq`` plus ``step``, and a ``delta`` of 0 where a capacity is set.
+CHANGE = np.dtype([("room", "<i4"), ("order", "<i8"), ("delta", "i1"), ("capacity", "<i4")])
+#: Changes in one value of the state, and changes replayed together.
+CHANGES_AT_ONCE = 1 << 20
+#: Stands for the capacity of a room that has none yet.
+NO_CAPACITY = -1
 
-    Changes wait until both streams have passed them, and then count in the order of ``(seq, step)``.
+
+def replay(changes: np.ndarray, occupancy: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The changes that leave their room over capacity, or exactly full after that, and the head count after each.
+
+    ``changes`` is in order of room and ``order``.  ``occupancy`` and ``capacity`` hold every room's state, and are moved on.
+    """
+    room, places = changes["room"], np.arange(len(changes))
+    first = np.concatenate([[True], room[1:] != room[:-1]])
+    start = np.maximum.accumulate(np.where(first, places, 0))
+    added = np.cumsum(changes["delta"], dtype=np.int64)
+    heads = occupancy[room] + added - (added - changes["delta"])[start]
+    last_set = np.maximum.accumulate(np.where(changes["delta"] == 0, places, -1))
+    limit = np.where(last_set >= start, changes["capacity"][last_set], capacity[room])
+    over = (limit != NO_CAPACITY) & (heads > limit)
+    over_at_first = (capacity[room] != NO_CAPACITY) & (occupancy[room] > capacity[room])
+    was_over = np.where(first, over_at_first, np.roll(over, 1))
+    last = np.roll(first, -1)
+    occupancy[room[last]], capacity[room[last]] = heads[last], limit[last]
+    alert = over | (was_over & (heads == limit))
+    return changes[alert], np.where(over, heads, 0)[alert]
+
+
+class WatchRooms(StatefulProcessor):
+    """For a group of rooms, an alert after each change that leaves one over capacity, and ``OK`` when it is exactly full again.
+
+    Changes wait, packed, until both streams have passed them, and then count in the order of ``(seq, step)``.  The other
+    state is a JSON object of each room's occupancy and capacity, whose order gives the rooms their places.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.status = handle.getValueState("status", "occupancy long, capacity int")
-        self.waiting = handle.getListState("waiting", "seq long, step int, delta int, capacity int")
+        self.status = handle.getValueState("status", "rooms string")
+        self.waiting = handle.getListState("waiting", "changes binary")
 
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        new = [(r.seq, r.step, r.delta, r.capacity) for r in rows]
-        append(self.waiting, new)
-        self.handle.registerTimer(min(new)[0] + 1)
+    def rooms(self) -> dict[str, list[int]]:
+        known = self.status.get()
+        return json.loads(known[0]) if known else {}
+
+    def wait(self, changes: np.ndarray) -> None:
+        for start in range(0, len(changes), CHANGES_AT_ONCE):
+            self.waiting.appendValue((changes[start : start + CHANGES_AT_ONCE].tobytes(),))
+        if len(changes):
+            self.handle.registerTimer(int(changes["order"].min() >> 1) + 1)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        status = self.rooms()
+        known = len(status)
+        places = {room: i for i, room in enumerate(status)}
+        new = [np.empty(0, CHANGE)]
+        for part in rows:
+            packed = np.empty(len(part), CHANGE)
+            packed["room"] = [places.setdefault(room, len(places)) for room in part["room"]]
+            packed["order"] = 2 * part["seq"] + part["step"]
+            packed["delta"] = part["delta"]
+            packed["capacity"] = part["capacity"].fillna(0)
+            new.append(packed)
+        if len(places) > known:
+            self.status.update((json.dumps({room: status.get(room, [0, NO_CAPACITY]) for room in places}, ensure_ascii=False),))
+        self.wait(np.concatenate(new))
         return iter(())
 
-    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[Row]:
+    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         passed = timerValues.getCurrentWatermarkInMs() - 1
-        waiting = sorted((tuple(w) for w in self.waiting.get()), key=lambda w: w[:2])
-        settled = bisect_right(waiting, passed, key=lambda w: w[0])
-        known = self.status.get()
-        occupancy, capacity = known if known else (0, None)
-        for seq, step, delta, new_capacity in waiting[:settled]:
-            was_over = capacity is not None and occupancy > capacity
-            occupancy += delta
-            capacity = capacity if new_capacity is None else new_capacity
-            if capacity is not None and (occupancy > capacity or (was_over and occupancy == capacity)):
-                yield Row(key=key[0], value=str(occupancy) if occupancy > capacity else "OK", seq=2 * seq + step)
-        self.status.update((occupancy, capacity))
-        replace(self.waiting, waiting[settled:])
-        if waiting[settled:]:
-            self.handle.registerTimer(waiting[settled][0] + 1)
+        waiting = np.concatenate([np.empty(0, CHANGE), *(np.frombuffer(w[0], CHANGE) for w in self.waiting.get())])
+        is_settled = waiting["order"] <= 2 * passed + 1
+        settled = waiting[is_settled]
+        if not len(settled):
+            return
+        self.waiting.clear()
+        self.wait(waiting[~is_settled])
+        settled = settled[np.lexsort((settled["order"], settled["room"]))]
+        status = self.rooms()
+        names = np.array(list(status), dtype=object)
+        occupancy, capacity = np.array(list(status.values()), dtype=np.int64).T.copy()
+        for start in range(0, len(settled), CHANGES_AT_ONCE):
+            alerts, heads = replay(settled[start : start + CHANGES_AT_ONCE], occupancy, capacity)
+            messages = np.array([str(n) if n else "OK" for n in heads.tolist()], dtype=object)
+            yield pd.DataFrame({"key": pd.Series(names[alerts["room"]], dtype=object), "value": pd.Series(messages, dtype=object), "seq": alerts["order"]})
+        now = dict(zip(names, zip(occupancy.tolist(), capacity.tolist())))
+        self.status.update((json.dumps(now, ensure_ascii=False),))
 
     def close(self) -> None:
         pass
@@ -210,15 +283,17 @@ def publish_alerts(spark: SparkSession, moves: DataFrame, capacities: DataFrame,
     call with the same ``checkpoint`` goes on without losing or repeating one.
     """
     ship_package(spark)
-    moved = in_time(moves).where(_with_key()).groupBy("key").transformWithState(
-        FollowStudent(), CHANGES, "Append", "EventTime", eventTimeColumnName="at"
+    moved = grouped(in_time(moves).where(_with_key()), "key").transformWithStateInPandas(
+        FollowStudents(), CHANGES, "Append", "EventTime", eventTimeColumnName="at"
     )
     # A heartbeat's value is checked like others, as the check may come first.
     valued = capacities.withColumn("value", F.when(F.col("key").isNull(), "0").otherwise(F.col("value")))
     timed = in_time(valued).where(_with_key())
     parsed = parse_capacities(timed.select("seq", F.col("key").alias("room"), F.col("value").alias("capacity"), "at"), keep=("at",))
     set_up = parsed.select("room", "seq", F.lit(1).alias("step"), F.lit(0).alias("delta"), "capacity", "at")
-    alerts = moved.unionByName(set_up).groupBy("room").transformWithState(WatchRoom(), "key string, value string, seq long", "Append", "EventTime")
+    alerts = grouped(moved.unionByName(set_up), "room").transformWithStateInPandas(
+        WatchRooms(), "key string, value string, seq long", "Append", "EventTime"
+    )
     run_stateful(spark, lambda: stream_sink_keyed(alerts, "parquet", {}, checkpoint, topic, until_read=True, keep_seq=True))
 
 

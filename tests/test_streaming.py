@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tracemalloc
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -312,3 +314,52 @@ def test_component_table_contracts_large_batches(spark, tmp_dir, monkeypatch):
     for batch, edges in enumerate([[(2 * k, 2 * k + 1) for k in range(100)], [(2 * k + 1, 2 * k + 2) for k in range(99)]]):
         table.add(spark.createDataFrame(edges, "src long, dst long"), batch)
     assert {tuple(r) for r in table.labels().collect()} == {(v, 0) for v in range(200)}
+
+
+class HeldValue:
+    """A value state that counts how often it is used."""
+
+    def __init__(self):
+        self.value, self.used = None, 0
+
+    def get(self):
+        self.used += 1
+        return self.value
+
+    def update(self, value):
+        self.used += 1
+        self.value = value
+
+
+def test_many_students_share_an_access_to_the_state():
+    """Two micro-batches of made-up moves; the second one starts in the rooms that the first one ended in."""
+    follow = live.FollowStudents()
+    follow.rooms = HeldValue()
+    for batch in range(2):
+        moves = pd.DataFrame({"key": [f"s{i}" for i in range(500)], "value": f"r{batch}", "seq": range(500 * batch, 500 * batch + 500)})
+        changes = pd.concat(follow.handleInputRows((0,), iter([moves[250:], moves[:250]]), None))
+    assert follow.rooms.used == 4
+    assert changes.groupby("room")["delta"].sum().to_dict() == {"r0": -500, "r1": 500}
+
+
+def test_replay_equals_one_change_at_a_time():
+    rng = np.random.default_rng(5)
+    changes = np.zeros(600, live.CHANGE)
+    changes["room"], changes["order"] = np.sort(rng.integers(0, 4, 600)), np.arange(600)
+    changes["delta"] = rng.choice([-1, 0, 1, 1], 600)
+    changes["capacity"] = np.where(changes["delta"] == 0, rng.integers(0, 40, 600), 0)
+    expected, state = [], {room: (0, None) for room in range(4)}
+    for room, order, delta, capacity in changes.tolist():
+        heads, limit = state[room]
+        was_over = limit is not None and heads > limit
+        heads, limit = heads + delta, limit if delta else capacity
+        state[room] = heads, limit
+        if limit is not None and (heads > limit or (was_over and heads == limit)):
+            expected.append((order, heads if heads > limit else 0))
+    occupancy, capacity = np.zeros(4, np.int64), np.full(4, live.NO_CAPACITY, np.int64)
+    got = []
+    for start in range(0, 600, 70):
+        alerts, heads = live.replay(changes[start : start + 70], occupancy, capacity)
+        got += zip(alerts["order"].tolist(), heads.tolist())
+    assert got == expected and len(got) > 50
+    assert state == {i: (h, None if c == live.NO_CAPACITY else c) for i, (h, c) in enumerate(zip(occupancy.tolist(), capacity.tolist()))}
