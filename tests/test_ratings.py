@@ -360,3 +360,16 @@ def test_blank_cells_are_not_shuffled(spark):
         plan = found._jdf.queryExecution().executedPlan().toString()
         above, below = plan.split("Generate", 1)
         assert "SortMergeJoin" not in above and "BroadcastHashJoin" in above and "Join" in below
+
+
+def test_few_cells_contend_for_a_recommendation(spark):
+    """Most cells are dropped before the sort, none of them among a user's best, also where all predictions are equal."""
+    cells = spark.range(6000).select(
+        F.col("id").alias("line_id"), F.explode(F.array(F.lit(1), F.lit(2))).alias("user_id"), (F.col("id") % 7).cast("double").alias("_mean")
+    ).withColumn("prediction", F.when(F.col("user_id") == 1, F.sin("line_id")).otherwise(F.lit(3.0)))
+    left = [tuple(r) for r in R.contenders(cells, 5).select("user_id", "prediction", "_mean", "line_id").collect()]
+    assert len(left) < 3000
+    rows = [tuple(r) for r in cells.select("user_id", "prediction", "_mean", "line_id").collect()]
+    for user in (1, 2):
+        best, kept = (sorted((-p, -m, i) for u, p, m, i in some if u == user)[:5] for some in (rows, left))
+        assert best == kept
