@@ -324,6 +324,21 @@ def test_similarity_ships_packed_blocks(spark):
     assert "rows" in plan and "ratings" not in plan
 
 
+def test_blocks_are_not_shipped_once_for_each_other_block(spark):
+    blocks = spark.range(480).select(F.col("id").cast("int").alias("block"))
+    shipped = R.paired_blocks(blocks, 480)
+    assert shipped.count() <= 25 * 480
+    pairs = shipped.alias("a").join(shipped.alias("b"), ["lo", "hi"]).select("a.block", F.col("b.block").alias("other"))
+    assert pairs.distinct().count() == 480 * 480
+
+
+def test_similarity_bundles_agree(spark):
+    """Blocks that travel together give each pair of movies once, as a single block does."""
+    wide = parse_rating_lines(_made_up_movies(spark, 60))
+    one = sorted(R.movie_similarity(wide, block_rows=100).collect())
+    assert sorted(R.movie_similarity(wide, block_rows=1).collect()) == one and len(one) == 60 * 59 // 2
+
+
 def test_sampled_similarity_ships_packed_blocks(spark):
     wide = parse_rating_lines(_made_up_movies(spark, 50))
     assert "ratings" not in R.sampled_similarity(wide, fraction=0.5, block_rows=10)._jdf.queryExecution().optimizedPlan().toString()
