@@ -21,8 +21,9 @@ VERTICES = T.StructType([T.StructField("vertex", T.LongType()), T.StructField("r
 POINTERS = T.StructType([T.StructField("root", T.LongType()), T.StructField("component", T.LongType())])
 
 
-def _first_roots(vertices: DataFrame) -> DataFrame:
-    return vertices.groupBy("vertex").agg(F.min("root").alias("root"))
+def _as_written(vertices: DataFrame) -> DataFrame:
+    """A vertex is written once, by the micro-batch that first sees it, so there is nothing to merge."""
+    return vertices
 
 
 def _lowest(pointers: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ class ComponentTable:
     """The labeling in folder ``path``, changed by numbered micro-batches that may be replayed."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.vertices = ChangeLog(spark, f"{path}/vertices", VERTICES, _first_roots)
+        self.vertices = ChangeLog(spark, f"{path}/vertices", VERTICES, _as_written)
         self.pointers = ChangeLog(spark, f"{path}/pointers", POINTERS, _lowest)
 
     def labels(self, before: int | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from kestrel.operators import graph as G
 from kestrel.plans import graph as P
@@ -184,3 +185,14 @@ def test_spanning_forest_of_table(spark, data_root, folder):
 
 def test_spanning_forest_without_edges(spark):
     assert G.spanning_forest(spark.createDataFrame([(1, 4, 4)], "line_id long, src long, dst long")).count() == 0
+
+
+def test_known_vertices_are_read_without_a_shuffle(spark, tmp_dir):
+    table = ComponentTable(spark, tmp_dir)
+    batch = spark.createDataFrame([(1, 2), (5, 4)], "src long, dst long")
+    first = batch.join(table.labels(0), batch.src == F.col("vertex"), "left")
+    assert "Join" not in first._jdf.queryExecution().optimizedPlan().toString()
+    table.add(batch, 0)
+    table.add(spark.createDataFrame([(2, 3), (3, 4)], "src long, dst long"), 1)
+    assert "Aggregate" not in table.vertices.read()._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(tuple(r) for r in table.labels().collect()) == [(v, 1) for v in range(1, 6)]
